@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymatch.functions.money import WIDE_MONEY
+from paymatch.functions.money import WIDE_MONEY, cents_to_money, to_cents
 
 FACETS = ("order_status", "recon_status", "dominant_payment_type")
 
@@ -110,3 +110,76 @@ def recon_status_counts(mart: DataFrame) -> DataFrame:
     return (counts.select("status", F.col("orders").cast("long"),
                           (F.col("orders") / total).cast("double").alias("share"))
             .orderBy(F.desc("orders"), F.asc("status")))
+
+
+def monthly_status_trend(mart: DataFrame) -> DataFrame:
+    """Rows per (order month, status) with the status's share of its month.
+
+    Rows without a header have no month and form a NULL month of their own.
+    The share's window runs over the aggregated rows, never mart rows.
+    """
+    counts = mart.groupBy("order_month", F.col("recon_status").alias("status")).agg(
+        F.count(F.lit(1)).alias("orders"))
+    month_total = F.sum("orders").over(Window.partitionBy("order_month"))
+    return (counts.select("order_month", "status", F.col("orders").cast("long"),
+                          (F.col("orders") / month_total).cast("double").alias("share"))
+            .orderBy(F.asc_nulls_last("order_month"), F.desc("orders"), F.asc("status")))
+
+
+def payment_method_mix(payments: DataFrame) -> DataFrame:
+    """Per payment method as recorded (NULL as one): rows, orders (a NULL order
+    id counts as one), exact value, mean instalments and share of all value.
+
+    Orders are counted distinct through a two-level aggregate, so the large
+    methods combine map-side instead of collecting on one task.
+    """
+    per_order = payments.groupBy("payment_type", "order_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(to_cents(F.col("payment_value"))).alias("cents"),
+        F.sum("installments").alias("inst_sum"),
+        F.count("installments").alias("inst_n"))
+    per_type = per_order.groupBy(F.col("payment_type").alias("method")).agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("cents").alias("cents"),
+        F.try_divide(F.sum("inst_sum").cast("double"), F.sum("inst_n").cast("double"))
+        .alias("mean_installments"))
+    total = F.sum("cents").over(Window.partitionBy())
+    return (per_type.select(
+        "method", F.col("rows").cast("long"), F.col("orders").cast("long"),
+        cents_to_money(F.col("cents"), WIDE_MONEY).alias("total_paid"),
+        "mean_installments",
+        F.try_divide(F.col("cents").cast("double"), total.cast("double")).alias("value_share"))
+        .orderBy(F.desc("rows"), F.asc_nulls_last("method")))
+
+
+def seller_break_exposure(mart: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: lines, orders, orders with an unreconciled status and the
+    exact value of the seller's lines in those orders. Lines without an order
+    id count as one order, as they form one row in the mart.
+
+    A line takes the status of its order's value side; lines without an order
+    id take that of the NULL-key value row. Distinct orders per seller come
+    from a two-level aggregate, so a seller holding a large share of all
+    lines is combined map-side.
+    """
+    status = (mart.where(F.col("item_count").isNotNull())
+              .select(F.col("order_id").alias("__oid"), "recon_status").distinct())
+    lines = items.select("seller_id", "order_id",
+                         (to_cents(F.col("price")) + to_cents(F.col("freight"))).alias("value_cents"))
+    tagged = lines.join(status, lines["order_id"].eqNullSafe(status["__oid"]), "left")
+    broken = F.col("recon_status") != "reconciled"
+    per_order = tagged.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.max(broken).alias("broken"),
+        F.sum(F.when(broken, F.col("value_cents"))).alias("cents"))
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("broken"), F.lit(1))).alias("break_orders"),
+        F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
+    return (per_seller.select(
+        "seller_id", F.col("lines").cast("long"), F.col("orders").cast("long"),
+        F.col("break_orders").cast("long"),
+        cents_to_money(F.col("cents"), WIDE_MONEY).alias("break_value"))
+        .orderBy(F.desc("break_value"), F.asc("seller_id")))

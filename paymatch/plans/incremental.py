@@ -51,7 +51,8 @@ def merge_mart(spark: SparkSession, target: str, orders: DataFrame, items: DataF
     touched = (new_items.select(F.col("order_id").alias("__key"))
                .unionByName(new_payments.select(F.col("order_id").alias("__key"))).distinct())
     touched = bounded_broadcast(touched)
-    fresh = order_reconciliation(orders, _touching(items, touched), _touching(payments, touched))
+    heads = orders.join(touched, orders["order_id"] == touched["__key"], "left_semi")
+    fresh = order_reconciliation(heads, _touching(items, touched), _touching(payments, touched))
     kept = _untouched(read_table(spark, target), touched)
     merged = kept.select(*MART_COLUMNS).unionByName(fresh.select(*MART_COLUMNS))
     return store_table(merged, target, batch_id)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paymatch.operators import explain
 from paymatch.operators import reports as R
-from paymatch.plans.models import order_reconciliation
+from paymatch.plans.models import order_reconciliation, stg_order_items, stg_order_payments
 
 
 def _selection(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +56,24 @@ def underpaid_queue(spark: SparkSession, root: str) -> DataFrame:
 def recon_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and share per status over the whole, unfiltered mart."""
     return R.recon_status_counts(order_reconciliation(spark, root))
+
+
+def monthly_status_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per order month and status over the whole mart, with monthly shares."""
+    return R.monthly_status_trend(order_reconciliation(spark, root))
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, orders, exact value and instalments per recorded payment method."""
+    return R.payment_method_mix(stg_order_payments(spark, root))
+
+
+def seller_break_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller, the orders with breaks and the value of its lines in them."""
+    return R.seller_break_exposure(order_reconciliation(spark, root), stg_order_items(spark, root))
+
+
+def discount_aware_triage(spark: SparkSession, root: str) -> DataFrame:
+    """The mart with voucher value, instalments and a finer status."""
+    return explain.discount_aware_triage(order_reconciliation(spark, root),
+                                         stg_order_payments(spark, root))

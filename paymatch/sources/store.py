@@ -97,6 +97,12 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(version_path(table, version))
 
 
+def read_published_or_none(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest published version of ``table``, or None before the first publish."""
+    version = published_version(spark, table)
+    return None if version is None else spark.read.parquet(version_path(table, version))
+
+
 def store_table(df: DataFrame, table: str, batch_id: str | None = None) -> DataFrame:
     """Write ``df`` as a new version, publish it and return the stored rows."""
     spark = df.sparkSession

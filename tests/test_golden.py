@@ -166,3 +166,24 @@ def test_dim_products_fallbacks(spark):
     got = sorted((r["product_id"], r["category"]) for r in out.collect())
     assert got == [("1", "beauty"), ("2", "sem_traducao"), ("3", "nula"), ("4", "unknown"),
                    ("5", "twice"), ("5", "twice")]
+
+
+def test_discount_aware_triage_splits_explained_breaks(spark):
+    from paymatch.operators.explain import discount_aware_triage
+
+    heads = [header(k) for k in ("covered", "exceeded", "interest", "over")]
+    lines = [line(k, 1, 90, 10) for k in ("covered", "exceeded", "interest", "over")]
+    pays = [payment("covered", 1, "credit_card", 95), payment("covered", 2, "voucher", 3),
+            payment("exceeded", 1, "credit_card", 50), payment("exceeded", 2, "voucher", 3),
+            payment("interest", 1, "credit_card", 110, installments=6),
+            payment("over", 1, "boleto", 110)]
+    o = staging.stg_orders(table(spark, "shop_orders", heads))
+    i = staging.stg_order_items(table(spark, "order_lines", lines))
+    p = staging.stg_order_payments(table(spark, "order_payments", pays))
+    mart = reconcile.order_reconciliation(o, i, p)
+    got = {r["order_id"]: (r["recon_status"], r["refined_status"], r["voucher_paid"])
+           for r in discount_aware_triage(mart, p).collect()}
+    assert got["covered"] == ("voucher_reduced", "voucher_covered", D("3.00"))
+    assert got["exceeded"] == ("voucher_reduced", "voucher_exceeded", D("3.00"))
+    assert got["interest"][1] == "instalment_interest"
+    assert got["over"][1] == "overpaid"

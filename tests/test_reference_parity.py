@@ -46,6 +46,10 @@ CASES = {
     "monthly_gap": reports.monthly_gap,
     "underpaid_queue": reports.underpaid_queue,
     "recon_status_counts": reports.recon_status_counts,
+    "monthly_status_trend": reports.monthly_status_trend,
+    "payment_method_mix": reports.payment_method_mix,
+    "seller_break_exposure": reports.seller_break_exposure,
+    "discount_aware_triage": reports.discount_aware_triage,
 }
 
 

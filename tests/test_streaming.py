@@ -80,3 +80,44 @@ def test_streaming_mart_with_restart(spark, data_dir, scratch):
     before = store.published_version(spark, target)
     run()
     assert store.published_version(spark, target) == before
+
+
+def test_streaming_mart_survives_a_crash_mid_batch(spark, data_dir, scratch, monkeypatch):
+    import paymatch.streaming.reconciliation as live
+
+    root = f"{data_dir}/sf0.001"
+    raw_orders = spark.read.parquet(f"{root}/shop_orders.parquet")
+    raw_lines = spark.read.parquet(f"{root}/order_lines.parquet")
+    raw_pays = spark.read.parquet(f"{root}/order_payments.parquet")
+    target, ckpt = f"{scratch}/mart", f"{scratch}/ckpt"
+    for i, part in enumerate(_parts(raw_lines, 2)):
+        part.coalesce(1).write.parquet(f"{scratch}/lines/d{i}")
+    for i, part in enumerate(_parts(raw_pays, 2)):
+        part.coalesce(1).write.parquet(f"{scratch}/pays/d{i}")
+    real_store = live.store_table
+    calls = {"mart": 0}
+
+    def flaky_store(df, table, batch_id=None):
+        if table == target:
+            calls["mart"] += 1
+            if calls["mart"] == 2:  # the second batch dies after its rollup is published
+                raise RuntimeError("simulated executor loss")
+        return real_store(df, table, batch_id)
+
+    monkeypatch.setattr(live, "store_table", flaky_store)
+
+    def run():
+        return live.start_streaming_reconciliation(
+            spark, f"{scratch}/lines", f"{scratch}/pays", raw_lines.schema, raw_pays.schema,
+            raw_orders, target, ckpt, max_files_per_trigger=1)
+
+    q = run()
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert calls["mart"] == 2
+    run().awaitTermination()
+    expected = order_reconciliation(staging.stg_orders(raw_orders), staging.stg_order_items(raw_lines),
+                                    staging.stg_order_payments(raw_pays))
+    assert _same(store.read_table(spark, target), expected)
