@@ -16,47 +16,36 @@ Other statuses are kept as they are.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymatch.functions.money import cents_to_money, money_to_cents, to_cents
-from paymatch.operators.rollups import VOUCHER
+from paymatch.functions.money import money_to_cents
+from paymatch.operators.reconcile import MART_COLUMNS, classify_breaks, reconcile_balances
 
 REFINED = ("reconciled", "missing_items", "missing_payment", "voucher_covered",
            "voucher_exceeded", "instalment_interest", "overpaid", "underpaid")
 
 
-def payment_explanations(payments: DataFrame) -> DataFrame:
-    """Per order id (NULL as one): exact voucher value and the most instalments."""
-    voucher = F.when(F.col("payment_type") == VOUCHER, to_cents(F.col("payment_value")))
-    return payments.groupBy("order_id").agg(
-        F.coalesce(F.sum(voucher), F.lit(0)).alias("__voucher_cents"),
-        F.max("installments").alias("max_installments"))
-
-
-def discount_aware_triage(mart: DataFrame, payments: DataFrame) -> DataFrame:
+def discount_aware_triage(orders: DataFrame, items: DataFrame, payments: DataFrame,
+                          tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """The mart with ``voucher_paid``, ``max_installments`` and ``refined_status``.
 
-    The mart arrives hash-partitioned by order id, so the join with the
-    per-order explanations shuffles only the payments. Only a row with a
-    paid side takes explanations; the NULL-key paid row takes those of the
-    payments without an order id.
+    The voucher value and instalments ride along in the paid-side rollup, so
+    the refinement costs no extra scan or shuffle. Rows without payments
+    have NULL explanations.
     """
-    why = payment_explanations(payments).withColumnRenamed("order_id", "__why_order_id")
-    joined = mart.join(
-        why, mart["order_id"].eqNullSafe(why["__why_order_id"]) & mart["payment_row_count"].isNotNull(),
-        "left")
+    mart = classify_breaks(reconcile_balances(orders, items, payments, explain=True), tolerance)
     shortfall = -money_to_cents(F.col("paid_minus_value"))
     status = F.col("recon_status")
     refined = (
         F.when(status == "voucher_reduced",
-               F.when(shortfall <= F.col("__voucher_cents"), "voucher_covered")
+               F.when(shortfall <= money_to_cents(F.col("voucher_paid")), "voucher_covered")
                .otherwise("voucher_exceeded"))
         .when(status == "overpaid_or_interest",
               F.when(F.col("max_installments") > 1, "instalment_interest").otherwise("overpaid"))
         .otherwise(status))
-    return joined.select(
-        *mart.columns,
-        cents_to_money(F.col("__voucher_cents")).alias("voucher_paid"),
-        F.col("max_installments").cast("long").alias("max_installments"),
-        refined.alias("refined_status"))
+    return mart.select(*MART_COLUMNS, "voucher_paid",
+                       F.col("max_installments").cast("long").alias("max_installments"),
+                       refined.alias("refined_status"))

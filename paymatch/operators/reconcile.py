@@ -35,7 +35,8 @@ MART_COLUMNS = BALANCE_COLUMNS + ["recon_status"]
 
 _VALUE_SIDE = {"item_count": "long", "order_value_cents": "long"}
 _PAID_SIDE = {"payment_row_count": "long", "used_voucher": "boolean",
-              "total_paid_cents": "long", "dominant_payment_type": "string"}
+              "total_paid_cents": "long", "dominant_payment_type": "string",
+              "voucher_cents": "long", "max_installments": "long"}
 
 
 def _side(df: DataFrame, present: dict[str, str], absent: dict[str, str]) -> DataFrame:
@@ -58,8 +59,8 @@ def combine_sides(values: DataFrame, paid: DataFrame) -> DataFrame:
     value_only = F.struct(*[F.col(c) for c in _VALUE_SIDE],
                           *[F.lit(None).cast(t).alias(c) for c, t in _PAID_SIDE.items()])
     paid_only = F.struct(*[F.lit(None).cast(t).alias(c) for c, t in _VALUE_SIDE.items()],
-                         *[F.col(c) for c in _PAID_SIDE if c != "dominant_payment_type"],
-                         F.lit(None).cast("string").alias("dominant_payment_type"))
+                         *[F.lit(None).cast(t).alias(c) if c == "dominant_payment_type" else F.col(c)
+                           for c, t in _PAID_SIDE.items()])
     sides = F.when(
         F.col("order_id").isNull(),
         F.filter(F.array(value_only, paid_only),
@@ -68,11 +69,13 @@ def combine_sides(values: DataFrame, paid: DataFrame) -> DataFrame:
     return rolled.select("order_id", F.inline(sides))
 
 
-def attach_headers(sides: DataFrame, orders: DataFrame) -> DataFrame:
+def attach_headers(sides: DataFrame, orders: DataFrame, explain: bool = False) -> DataFrame:
     """Join headers by order id and compute the signed gap, exactly.
 
     Every header row with the id yields a row, so repeated headers show as
     repeated mart rows; an id without a header keeps NULL status and date.
+    With ``explain`` the paid side's voucher value and most instalments are
+    kept as ``voucher_paid`` and ``max_installments``.
     """
     headers = orders.select("order_id", "order_status", "ordered_at")
     joined = sides.join(headers, "order_id", "left")
@@ -86,14 +89,18 @@ def attach_headers(sides: DataFrame, orders: DataFrame) -> DataFrame:
         cents_to_money(F.col("total_paid_cents")).alias("total_paid"),
         "payment_row_count", "used_voucher", "dominant_payment_type",
         cents_to_money(gap).alias("paid_minus_value"),
+        *([F.when(F.col("payment_row_count").isNotNull(),
+                  cents_to_money(F.coalesce(F.col("voucher_cents"), F.lit(0)))).alias("voucher_paid"),
+           "max_installments"] if explain else []),
     )
 
 
-def reconcile_balances(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+def reconcile_balances(orders: DataFrame, items: DataFrame, payments: DataFrame,
+                       explain: bool = False) -> DataFrame:
     """Both sides per order, one-sided orders kept, header and gap attached."""
     sides = combine_sides(value_rollup(line_facts(items)),
                           paid_rollup(payment_method_facts(payments)))
-    return attach_headers(sides, orders)
+    return attach_headers(sides, orders, explain)
 
 
 def classify_breaks(balances: DataFrame, tolerance: Decimal = Decimal("0.01"),

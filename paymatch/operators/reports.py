@@ -18,13 +18,15 @@ FACETS = ("order_status", "recon_status", "dominant_payment_type")
 
 def filter_options(mart: DataFrame) -> DataFrame:
     """Selectable values per facet: distinct non-NULL texts, facet order then
-    value in code-point order."""
-    parts = [mart.select(F.lit(i).alias("__rank"), F.lit(f).alias("facet"), F.col(f).alias("value"))
-             .where(F.col("value").isNotNull()).distinct() for i, f in enumerate(FACETS)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("__rank", "value").select("facet", "value")
+    value in code-point order.
+
+    The three facets are unpivoted in one pass, so the mart is computed once
+    and one aggregate finds the distinct values.
+    """
+    facets = F.array(*[F.struct(F.lit(i).alias("__rank"), F.lit(f).alias("facet"),
+                                F.col(f).alias("value")) for i, f in enumerate(FACETS)])
+    return (mart.select(F.inline(facets)).where(F.col("value").isNotNull()).distinct()
+            .orderBy("__rank", "value").select("facet", "value"))
 
 
 def _membership(col: str, values: Sequence[str] | None) -> Column:

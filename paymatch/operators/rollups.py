@@ -23,7 +23,10 @@ from paymatch.functions.money import cents_to_money, to_cents
 VOUCHER = "voucher"
 
 FACT_COLUMNS = ["order_id", "is_payment", "payment_type", "line_rows", "price_cents",
-                "freight_cents", "value_cents", "payment_rows", "paid_cents"]
+                "freight_cents", "value_cents", "payment_rows", "paid_cents", "max_installments"]
+
+# How facts of one group combine: counts and cents add up, instalments take the maximum.
+_MAX_FACTS = {"max_installments"}
 
 
 def line_facts(items: DataFrame) -> DataFrame:
@@ -40,6 +43,7 @@ def line_facts(items: DataFrame) -> DataFrame:
         (price + freight).alias("value_cents"),
         F.lit(None).cast("long").alias("payment_rows"),
         F.lit(None).cast("long").alias("paid_cents"),
+        F.lit(None).cast("long").alias("max_installments"),
     )
 
 
@@ -55,12 +59,13 @@ def payment_row_facts(payments: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("value_cents"),
         F.lit(1).cast("long").alias("payment_rows"),
         to_cents(F.col("payment_value")).alias("paid_cents"),
+        F.col("installments").cast("long").alias("max_installments"),
     )
 
 
 def sum_facts(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Sum facts per ``keys``; sums of no non-NULL terms stay NULL."""
-    sums = [F.sum(c).alias(c) for c in FACT_COLUMNS if c not in keys]
+    sums = [(F.max(c) if c in _MAX_FACTS else F.sum(c)).alias(c) for c in FACT_COLUMNS if c not in keys]
     return facts.groupBy(*keys).agg(*sums).select(*FACT_COLUMNS)
 
 
@@ -69,14 +74,15 @@ def payment_method_facts(payments: DataFrame) -> DataFrame:
     rows = payment_row_facts(payments)
     return (rows.groupBy("order_id", "payment_type")
             .agg(F.sum("payment_rows").alias("payment_rows"),
-                 F.sum("paid_cents").alias("paid_cents"))
+                 F.sum("paid_cents").alias("paid_cents"),
+                 F.max("max_installments").alias("max_installments"))
             .select(
                 "order_id", F.lit(True).alias("is_payment"), "payment_type",
                 F.lit(None).cast("long").alias("line_rows"),
                 F.lit(None).cast("long").alias("price_cents"),
                 F.lit(None).cast("long").alias("freight_cents"),
                 F.lit(None).cast("long").alias("value_cents"),
-                "payment_rows", "paid_cents"))
+                "payment_rows", "paid_cents", "max_installments"))
 
 
 def _payment_side(col: Column) -> Column:
@@ -113,6 +119,9 @@ def paid_aggregates() -> list[Column]:
         .alias("used_voucher"),
         F.sum("paid_cents").alias("total_paid_cents"),
         F.min(_payment_side(rank)).getField("payment_type").alias("dominant_payment_type"),
+        F.sum(_payment_side(F.when(F.col("payment_type") == VOUCHER, F.col("paid_cents"))))
+        .alias("voucher_cents"),
+        F.max(_payment_side(F.col("max_installments"))).alias("max_installments"),
     ]
 
 

@@ -73,13 +73,14 @@ UPSTREAM: dict[str, tuple[str, ...]] = {
 _ROW_KINDS = ("not_null", "between", "accepted_values")
 
 
-def _row_failure(df_check: Check):
-    col = df_check.column
-    if df_check.kind == "not_null":
+def _row_failure(check: Check):
+    """Failures of a not-null, range or accepted-values check over rows."""
+    col = check.column
+    if check.kind == "not_null":
         return F.count_if(C.not_null_violation(col))
-    if df_check.kind == "between":
-        return F.count_if(C.between_violation(col, df_check.params.get("min"), df_check.params.get("max")))
-    return F.count_distinct(F.when(C.accepted_violation(col, df_check.params["values"]), F.col(col)))
+    if check.kind == "between":
+        return F.count_if(C.between_violation(col, check.params.get("min"), check.params.get("max")))
+    return F.count_distinct(F.when(C.accepted_violation(col, check.params["values"]), F.col(col)))
 
 
 def _result(check: Check, ordinal: int, failures) -> list:
@@ -88,30 +89,61 @@ def _result(check: Check, ordinal: int, failures) -> list:
             failures.cast("long").alias("failures")]
 
 
+def _stacked(agg: DataFrame, checks: list[tuple[int, Check]]) -> DataFrame:
+    return agg.select(F.inline(F.array(*[F.struct(*_result(c, i, F.col(f"f{i}"))) for i, c in checks])))
+
+
+def _keyed_checks(df: DataFrame, key: str, checks: list[tuple[int, Check]]) -> DataFrame:
+    """Unique, not-null and range checks of one model in one pass.
+
+    Rows are grouped by the unique key (combined map-side, so a repeated
+    key never collects on one task); per-group counts of the row checks are
+    then summed by one global aggregate. A model already partitioned by the
+    key, such as a rollup, is grouped without a shuffle.
+    """
+    row_checks = [(i, c) for i, c in checks if c.kind != "unique"]
+    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"),
+                                 *[_row_failure(c).alias(f"g{i}") for i, c in row_checks])
+    aggs = []
+    for i, c in checks:
+        if c.kind == "unique":
+            aggs.append(F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias(f"f{i}"))
+        else:
+            aggs.append(F.coalesce(F.sum(f"g{i}"), F.lit(0)).alias(f"f{i}"))
+    return _stacked(groups.agg(*aggs), checks)
+
+
 def run_checks(models: dict[str, DataFrame], suite: list[Check] = SUITE) -> DataFrame:
     """Failures per check as ``(model, column, check, failures, passed)``.
 
     Failures count rows for row checks and distinct values for the unique
-    and accepted-values checks. Rows come in suite order.
+    and accepted-values checks. Rows come in suite order. Per model, the
+    unique check and every not-null and range check share one pass over the
+    unique-key groups; accepted values need their own distinct count, and
+    each relationship is one anti-join.
     """
     parts: list[DataFrame] = []
     indexed = list(enumerate(suite))
     for model in dict.fromkeys(c.model for c in suite):
-        row_checks = [(i, c) for i, c in indexed if c.model == model and c.kind in _ROW_KINDS]
-        if row_checks:
-            agg = models[model].agg(*[_row_failure(c).alias(f"f{i}") for i, c in row_checks])
-            stacked = F.inline(F.array(*[
-                F.struct(*_result(c, i, F.col(f"f{i}"))) for i, c in row_checks]))
-            parts.append(agg.select(stacked))
-    for i, c in indexed:
-        if c.kind == "unique":
-            bad = C.check_unique(models[c.model], c.column)
-        elif c.kind == "relationships":
-            bad = C.check_relationships(models[c.model], c.column, models[c.params["to"]],
-                                        c.params["field"])
+        mine = [(i, c) for i, c in indexed if c.model == model]
+        unique = [c.column for _, c in mine if c.kind == "unique"]
+        fused = [(i, c) for i, c in mine if c.kind in ("not_null", "between", "unique")]
+        if len(set(unique)) == 1:
+            parts.append(_keyed_checks(models[model], unique[0], fused))
+            rest = [(i, c) for i, c in mine if c.kind == "accepted_values"]
         else:
-            continue
-        parts.append(bad.agg(*_result(c, i, F.count(F.lit(1)))))
+            rest = [(i, c) for i, c in mine if c.kind in _ROW_KINDS]
+            for i, c in mine:
+                if c.kind == "unique":
+                    bad = C.check_unique(models[model], c.column)
+                    parts.append(bad.agg(*_result(c, i, F.count(F.lit(1)))))
+        if rest:
+            parts.append(_stacked(models[model].agg(*[_row_failure(c).alias(f"f{i}") for i, c in rest]), rest))
+        for i, c in mine:
+            if c.kind == "relationships":
+                bad = C.check_relationships(models[model], c.column, models[c.params["to"]],
+                                            c.params["field"])
+                parts.append(bad.agg(*_result(c, i, F.count(F.lit(1)))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymatch.operators import explain
 from paymatch.operators import reports as R
-from paymatch.plans.models import order_reconciliation, stg_order_items, stg_order_payments
+from paymatch.plans.models import (
+    order_reconciliation, stg_order_items, stg_order_payments, stg_orders)
 
 
 def _selection(spark: SparkSession, root: str) -> DataFrame:
@@ -75,5 +76,5 @@ def seller_break_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def discount_aware_triage(spark: SparkSession, root: str) -> DataFrame:
     """The mart with voucher value, instalments and a finer status."""
-    return explain.discount_aware_triage(order_reconciliation(spark, root),
+    return explain.discount_aware_triage(stg_orders(spark, root), stg_order_items(spark, root),
                                          stg_order_payments(spark, root))

@@ -180,9 +180,8 @@ def test_discount_aware_triage_splits_explained_breaks(spark):
     o = staging.stg_orders(table(spark, "shop_orders", heads))
     i = staging.stg_order_items(table(spark, "order_lines", lines))
     p = staging.stg_order_payments(table(spark, "order_payments", pays))
-    mart = reconcile.order_reconciliation(o, i, p)
     got = {r["order_id"]: (r["recon_status"], r["refined_status"], r["voucher_paid"])
-           for r in discount_aware_triage(mart, p).collect()}
+           for r in discount_aware_triage(o, i, p).collect()}
     assert got["covered"] == ("voucher_reduced", "voucher_covered", D("3.00"))
     assert got["exceeded"] == ("voucher_reduced", "voucher_exceeded", D("3.00"))
     assert got["interest"][1] == "instalment_interest"
