@@ -2,9 +2,9 @@
 
 The draw ranks rows by a seeded 64-bit hash of their content, so it is the
 same for any partitioning and survives task retries, unlike a random
-generator. Small draws use Spark's top-k (a per-partition heap of ``n``
-rows); large draws first narrow the hash range with bounded histograms, so
-no task ever holds more than a bounded number of candidates.
+generator. The hash range is narrowed with bounded histograms before the
+final top-k, so no task ever holds more than a bounded number of
+candidates, however large the table or the draw.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from paymatch.functions.joins import bounded_broadcast
 
-TOP_K_LIMIT = 100_000  # draws up to this size run as a single top-k
+TOP_K_LIMIT = 100_000  # sampled key sets up to this size are broadcast
+CANDIDATE_LIMIT = 1_000_000  # rows a final top-k may draw from
 _BUCKET_BITS = 16
 
 
@@ -23,44 +24,58 @@ def _rank_hash(df: DataFrame, seed: int):
 
 
 def _ordered(df: DataFrame, n: int) -> DataFrame:
-    keys = [F.asc("__h")] + [F.asc_nulls_last(f"`{c}`") for c in df.columns]
+    keys = [F.asc("__h")] + [F.asc_nulls_last(f"`{c}`") for c in df.columns if c != "__h"]
     return df.orderBy(*keys).limit(n)
 
 
-def sample_orders(orders: DataFrame, n: int = 2000, seed: int = 42) -> DataFrame:
+def sample_orders(orders: DataFrame, n: int = 2000, seed: int = 42,
+                  candidate_limit: int | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows of ``orders``, seeded, without replacement.
 
-    Repeated input rows are separate rows and may both be drawn. The same
-    seed and table always give the same rows.
+    Rows rank by a seeded hash of their content; the draw is the ``n``
+    lowest. A top-k merges up to ``n`` rows from every partition in one task,
+    so the hash range is first narrowed: a histogram over the next 16 bits
+    of the hash (at most 65,536 counts reach the driver) finds the bucket
+    holding the ``n``-th row; lower buckets are taken whole and only the
+    boundary bucket is searched further, until at most ``candidate_limit``
+    rows remain for the final top-k. Repeated input rows are separate rows
+    and may both be drawn; the same seed and table give the same rows
+    whatever the partitioning.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
+    limit = CANDIDATE_LIMIT if candidate_limit is None else candidate_limit
     cols = orders.columns
     hashed = orders.withColumn("__h", _rank_hash(orders, seed))
-    if n <= TOP_K_LIMIT:
-        return _ordered(hashed, n).select(*cols)
-    # Large draws: find the hash prefix where the n-th row falls, taking
-    # whole lower buckets and only the boundary bucket through a top-k.
-    lo_bits = 64
-    kept = hashed.where(F.lit(False))
-    pending, need = hashed, n
-    while need > TOP_K_LIMIT and lo_bits > 0:
-        lo_bits = max(lo_bits - _BUCKET_BITS, 0)
-        # Shifting the signed hash keeps the signed order of buckets.
-        bucket = F.shiftright(F.col("__h"), lo_bits)
+    kept = None
+    pending, need, shift = hashed, n, 64
+    while shift > 0 and need > 0:
+        shift -= _BUCKET_BITS
+        # An arithmetic shift keeps the signed order of the hash.
+        bucket = F.shiftright(F.col("__h"), shift)
         hist = pending.groupBy(bucket.alias("b")).count().orderBy("b").collect()
+        total = sum(r["count"] for r in hist)
+        if total <= max(limit, need) and shift == 64 - _BUCKET_BITS:
+            break  # small enough to rank directly
         seen, boundary = 0, None
         for row in hist:
             if seen + row["count"] >= need:
-                boundary = row["b"]
+                boundary, inside = row["b"], row["count"]
                 break
             seen += row["count"]
-        if boundary is None:
-            return hashed.select(*cols)
-        kept = kept.unionByName(pending.where(bucket < F.lit(boundary)))
+        if boundary is None:  # fewer rows than asked for
+            need = total
+            break
+        lower = pending.where(bucket < F.lit(boundary))
+        kept = lower if kept is None else kept.unionByName(lower)
         pending = pending.where(bucket == F.lit(boundary))
         need -= seen
-    return kept.unionByName(_ordered(pending, need)).select(*cols)
+        if inside <= limit:
+            break
+    drawn = _ordered(pending, need) if need > 0 else pending.where(F.lit(False))
+    if kept is not None:
+        drawn = kept.unionByName(drawn)
+    return drawn.select(*cols)
 
 
 def sample_children(child: DataFrame, sampled: DataFrame, key: str = "order_id",

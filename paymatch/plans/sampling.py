@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from paymatch.functions.concurrency import run_all
 from paymatch.operators import sampling as S
 from paymatch.session import ensure_checkpoint_dir
 from paymatch.sources.csv import csv_export
@@ -59,15 +60,18 @@ def write_sample(sampled: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each sampled table as CSV under ``out_dir``; return rows written.
 
     Rows are sorted within each file so a rerun writes identical content.
-    The count is observed during the write, not by a second pass.
+    The count is observed during the write, not by a second pass. Tables
+    are written as concurrent jobs.
     """
     spark = next(iter(sampled.values())).sparkSession
-    counts = []
-    for name, df in sampled.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, int]:
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         ordered = df.sortWithinPartitions(*[F.asc_nulls_last(f"`{c}`") for c in df.columns])
         csv_export(ordered.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}")
-        counts.append((name, int(obs.get["rows"])))
+        return name, int(obs.get["rows"])
+
+    counts = run_all([lambda n=name, d=df: write(n, d) for name, df in sampled.items()])
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from paymatch.functions.concurrency import run_all
 from paymatch.sources.csv import csv_scan_typed
 from paymatch.sources.manifest import OPTIONAL_SOURCES, SOURCES, SourceTable
 from paymatch.sources.store import publish, write_version
@@ -63,16 +64,16 @@ def land_raw_extracts(spark: SparkSession, raw_dir: str, out_dir: str,
                       manifest: dict[str, SourceTable] | None = None) -> DataFrame:
     """Land every manifest table found in ``raw_dir`` under ``out_dir``.
 
-    Absent files are skipped; if none is present the job fails. Returns one
-    profile row per landed table: ``table, rows, cols, null_columns``.
+    Absent files are skipped; if none is present the job fails. Tables land
+    as concurrent jobs. Returns one profile row per landed table:
+    ``table, rows, cols, null_columns``.
     """
     manifest = manifest if manifest is not None else {**SOURCES, **OPTIONAL_SOURCES}
-    profiles = []
-    for name, table in manifest.items():
-        df = _read_if_present(spark, raw_path(raw_dir, table), table)
-        if df is None:
-            continue
-        profiles.append(land_table(df, landed_path(out_dir, table), name))
+    found = [(name, table, _read_if_present(spark, raw_path(raw_dir, table), table))
+             for name, table in manifest.items()]
+    tasks = [lambda n=name, t=table, df=df: land_table(df, landed_path(out_dir, t), n)
+             for name, table, df in found if df is not None]
+    profiles = run_all(tasks)
     if not profiles:
         raise NothingLandedError(f"no manifest extract found in {raw_dir}")
     return spark.createDataFrame(profiles, PROFILE_SCHEMA)

@@ -32,12 +32,16 @@ def test_n_above_rows_returns_everything(orders):
     assert everything.exceptAll(orders).count() == 0 and orders.exceptAll(everything).count() == 0
 
 
-def test_large_draw_path_matches_top_k(orders, monkeypatch):
-    expected = _rows(S.sample_orders(orders, 1500, 7))
-    monkeypatch.setattr(S, "TOP_K_LIMIT", 40)
-    narrowed = S.sample_orders(orders, 1500, 7)
-    assert narrowed.count() == 1500
-    assert _rows(narrowed) == expected
+def _brute_force(orders, n, seed):
+    hashed = orders.withColumn("__h", S._rank_hash(orders, seed))
+    ranked = sorted(hashed.collect(), key=lambda r: (r["__h"], tuple((v is None, v) for v in r[:-1])))
+    return sorted(tuple(map(repr, r[:-1])) for r in ranked[:n])
+
+
+@pytest.mark.parametrize("n,limit", [(1500, 40), (50, 10), (3, 1), (0, 5), (10**6, 100)])
+def test_narrowed_draw_matches_brute_force(orders, n, limit):
+    narrowed = S.sample_orders(orders, n, 7, candidate_limit=limit)
+    assert _rows(narrowed) == _brute_force(orders, n, 7)
 
 
 def test_children_are_semi_joined(spark):
