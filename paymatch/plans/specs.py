@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Spec SQL (DuckDB dialect) stating what several queries return.
 
 The files in ``sql/`` are written independently of the Spark plans, in the
 plainest relational form, over the raw tables under their source names.
@@ -25,14 +25,14 @@ def _strip_comments(text: str) -> str:
     return "\n".join(lines)
 
 
-def reference_sql(name: str) -> str:
-    """The self-contained reference query ``name``."""
+def spec_sql(name: str) -> str:
+    """The self-contained spec query ``name``."""
     text = _read(name)
     first = text.splitlines()[0] if text else ""
     if not first.startswith(_NEEDS):
         return _strip_comments(text)
     deps = [d.strip().split("=") for d in first[len(_NEEDS):].split(",")]
-    ctes = ",\n".join(f"{alias} AS (\n{reference_sql(src)}\n)" for alias, src in deps)
+    ctes = ",\n".join(f"{alias} AS (\n{spec_sql(src)}\n)" for alias, src in deps)
     body = _strip_comments(text)
     if body[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{body[5:]}"

@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB reference results as multisets."""
+"""Compare Spark results with DuckDB results of the spec SQL, as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same multiset of rows as the
+"""Every query with spec SQL returns the same multiset of rows as the
 SQL run in DuckDB, with the same column names, on the regular and the odd
 tables (nulls, repeated rows, repeated keys)."""
 
@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from paymatch.plans import checks, models, quality, reports, views
-from paymatch.plans.reference import reference_sql
+from paymatch.plans.specs import spec_sql
 from tests.compare import duck, multiset_diff, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -59,9 +59,9 @@ def root(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, root, name):
+def test_matches_spec(spark, root, name):
     df = CASES[name](spark, root)
-    cols, expected = rows_of_duck(duck(root), reference_sql(name))
+    cols, expected = rows_of_duck(duck(root), spec_sql(name))
     assert df.columns == cols
     got = rows_of_spark(df)
     spark_only, duck_only = multiset_diff(got, expected)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from paymatch.operators import reports as R
@@ -65,3 +66,15 @@ def test_freshness_statuses(spark, data_dir):
     assert abs(rows["shop_orders"]["age_hours"] - 30) < 1e-9
     assert rows["order_payments"]["status"] == "unknown" and rows["order_payments"]["latest_at"] is None
     assert rows["order_reviews"]["latest_at"] is not None
+
+
+@pytest.mark.parametrize("view,model", [("dim_customers", "dim_customers"),
+                                        ("dim_products", "dim_products"),
+                                        ("int_order_values", "order_values"),
+                                        ("int_order_payments", "order_payments")])
+def test_silver_views_equal_the_dataframe_models(spark, data_dir, view, model):
+    root = f"{data_dir}/odd"
+    layer_views(spark, root)
+    a, b = spark.table(view), getattr(models, model)(spark, root)
+    assert a.dtypes == b.dtypes
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
