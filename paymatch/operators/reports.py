@@ -185,3 +185,36 @@ def seller_break_exposure(mart: DataFrame, items: DataFrame) -> DataFrame:
         F.col("break_orders").cast("long"),
         cents_to_money(F.col("cents"), WIDE_MONEY).alias("break_value"))
         .orderBy(F.desc("break_value"), F.asc("seller_id")))
+
+
+# Age buckets of an open break, in days since purchase: (label, first day, last day).
+AGE_BUCKETS = (("0-7 days", 0, 7), ("8-30 days", 8, 30), ("31-90 days", 31, 90),
+               ("91-180 days", 91, 180), ("over 180 days", 181, None))
+
+
+def break_aging(mart: DataFrame, now=None) -> DataFrame:
+    """Unreconciled rows per status and age bucket, with their absolute gap
+    and the oldest purchase time, oldest buckets of each status first.
+
+    Age is whole days from the purchase date to ``now`` (default: the latest
+    purchase in the mart, so a rerun on the same data gives the same
+    buckets). Rows without a header have no age and fall in ``unknown``.
+    """
+    if now is None:
+        now = mart.agg(F.max("ordered_at")).first()[0]
+    open_rows = mart.where(F.col("recon_status") != "reconciled")
+    age = F.datediff(F.lit(now).cast("date"), F.to_date("ordered_at"))
+    bucket = F.when(age.isNull(), F.lit("unknown"))
+    rank = F.when(age.isNull(), F.lit(len(AGE_BUCKETS)))
+    for i, (label, _, hi) in enumerate(AGE_BUCKETS):
+        inside = F.lit(True) if hi is None else age <= hi
+        bucket = bucket.when(inside, F.lit(label))
+        rank = rank.when(inside, F.lit(i))
+    grouped = open_rows.groupBy(F.col("recon_status").alias("status"), bucket.alias("age_bucket"),
+                                rank.alias("__rank")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.abs(F.col("paid_minus_value"))).cast(WIDE_MONEY).alias("abs_gap"),
+        F.min("ordered_at").alias("oldest_ordered_at"))
+    return (grouped.orderBy("status", F.desc("__rank"))
+            .select("status", "age_bucket", F.col("orders").cast("long"), "abs_gap",
+                    "oldest_ordered_at"))

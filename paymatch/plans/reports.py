@@ -78,3 +78,8 @@ def discount_aware_triage(spark: SparkSession, root: str) -> DataFrame:
     """The mart with voucher value, instalments and a finer status."""
     return explain.discount_aware_triage(stg_orders(spark, root), stg_order_items(spark, root),
                                          stg_order_payments(spark, root))
+
+
+def break_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Open breaks per status and age bucket, aged to the latest purchase."""
+    return R.break_aging(order_reconciliation(spark, root))

@@ -50,6 +50,7 @@ CASES = {
     "payment_method_mix": reports.payment_method_mix,
     "seller_break_exposure": reports.seller_break_exposure,
     "discount_aware_triage": reports.discount_aware_triage,
+    "break_aging": reports.break_aging,
 }
 
 

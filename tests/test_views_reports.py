@@ -78,3 +78,21 @@ def test_silver_views_equal_the_dataframe_models(spark, data_dir, view, model):
     a, b = spark.table(view), getattr(models, model)(spark, root)
     assert a.dtypes == b.dtypes
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_break_aging_bucket_edges(spark):
+    base = dt.datetime(2018, 6, 30, 12, 0)
+    rows = [("a", base - dt.timedelta(days=7), "underpaid", Decimal("-1.00")),
+            ("b", base - dt.timedelta(days=8), "underpaid", Decimal("-2.00")),
+            ("c", base - dt.timedelta(days=181), "underpaid", Decimal("-3.00")),
+            ("d", base + dt.timedelta(days=2), "underpaid", Decimal("-4.00")),
+            ("e", None, "missing_items", Decimal("5.00")),
+            ("f", base, "reconciled", Decimal("0.00"))]
+    mart = spark.createDataFrame(rows, "order_id string, ordered_at timestamp_ntz, recon_status string, "
+                                       "paid_minus_value decimal(18,2)")
+    got = [(r["status"], r["age_bucket"], r["orders"], r["abs_gap"])
+           for r in R.break_aging(mart, now=base).collect()]
+    assert got == [("missing_items", "unknown", 1, Decimal("5.00")),
+                   ("underpaid", "over 180 days", 1, Decimal("3.00")),
+                   ("underpaid", "8-30 days", 1, Decimal("2.00")),
+                   ("underpaid", "0-7 days", 2, Decimal("5.00"))]
