@@ -83,7 +83,7 @@ def attach_headers(sides: DataFrame, orders: DataFrame, explain: bool = False) -
            - F.coalesce(F.col("order_value_cents"), F.lit(0)))
     return joined.select(
         "order_id", "order_status", "ordered_at",
-        F.date_format("ordered_at", "yyyy-MM").alias("order_month"),
+        F.date_format(F.to_date("ordered_at"), "yyyy-MM").alias("order_month"),
         cents_to_money(F.col("order_value_cents")).alias("order_value"),
         "item_count",
         cents_to_money(F.col("total_paid_cents")).alias("total_paid"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymatch.functions.money import WIDE_MONEY, cents_to_money, to_cents
+from paymatch.functions.times import ntz_lit
 
 FACETS = ("order_status", "recon_status", "dominant_payment_type")
 
@@ -203,7 +204,7 @@ def break_aging(mart: DataFrame, now=None) -> DataFrame:
     if now is None:
         now = mart.agg(F.max("ordered_at")).first()[0]
     open_rows = mart.where(F.col("recon_status") != "reconciled")
-    age = F.datediff(F.lit(now).cast("date"), F.to_date("ordered_at"))
+    age = F.datediff(F.to_date(ntz_lit(now)), F.to_date("ordered_at"))
     bucket = F.when(age.isNull(), F.lit("unknown"))
     rank = F.when(age.isNull(), F.lit(len(AGE_BUCKETS)))
     for i, (label, _, hi) in enumerate(AGE_BUCKETS):

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymatch.functions.times import ntz_lit
 from paymatch.sources.tables import source_scan
 
 # Each source and the column that dates its newest event (None: no clock).
@@ -36,8 +37,7 @@ def source_freshness(spark: SparkSession, root: str, now: dt.datetime | None = N
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    micros = (F.unix_micros(F.lit(now).cast("timestamp_ntz").cast("timestamp"))
-              - F.unix_micros(F.col("latest_at").cast("timestamp")))
+    micros = F.timestamp_diff("MICROSECOND", F.col("latest_at"), ntz_lit(now))
     age = (micros / 3.6e9).cast("double")
     status = (F.when(F.col("latest_at").isNull(), "unknown")
               .when(F.col("age_hours") > error_after.total_seconds() / 3600, "error")

@@ -96,3 +96,18 @@ def test_break_aging_bucket_edges(spark):
                    ("underpaid", "over 180 days", 1, Decimal("3.00")),
                    ("underpaid", "8-30 days", 1, Decimal("2.00")),
                    ("underpaid", "0-7 days", 2, Decimal("5.00"))]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    root = f"{data_dir}/odd"
+    utc = models.order_reconciliation(spark, root).collect()
+    latest = spark.read.parquet(f"{root}/shop_orders.parquet").agg(F.max("order_purchase_timestamp")).first()[0]
+    now = latest + dt.timedelta(hours=5)
+    fresh_utc = source_freshness(spark, root, now=now).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert sorted(map(tuple, models.order_reconciliation(spark, root).collect()), key=repr) == \
+            sorted(map(tuple, utc), key=repr)
+        assert source_freshness(spark, root, now=now).collect() == fresh_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
