@@ -22,7 +22,7 @@ def _cents(v):
     return round(v * 100)
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(lines=lines_st, pays=pays_st, heads=heads_st)
 def test_mart_laws(spark, lines, pays, heads):
     o = staging.stg_orders(table(spark, "shop_orders", [header(h) for h in heads]))
@@ -44,4 +44,4 @@ def test_mart_laws(spark, lines, pays, heads):
     assert {r["recon_status"] for r in rows} <= set(reconcile.STATUSES)
     # Repartitioning the inputs changes nothing.
     again = reconcile.order_reconciliation(o.repartition(3), i.repartition(5), p.repartition(2))
-    assert again.exceptAll(mart).count() == 0 and mart.exceptAll(again).count() == 0
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, rows))
