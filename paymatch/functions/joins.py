@@ -20,29 +20,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     seen = df.limit(max_rows + 1).count()
     return F.broadcast(df) if seen <= max_rows else df
-
-
-def semi_join(df: DataFrame, keys: DataFrame, left_key: str, right_key: str | None = None,
-              max_rows: int | None = None) -> DataFrame:
-    """Rows of ``df`` whose non-NULL ``left_key`` appears among ``keys``.
-
-    Each row is kept at most once whatever the key multiplicity; NULL keys
-    never match. When ``max_rows`` bounds the key set, it is broadcast.
-    """
-    right_key = right_key or left_key
-    key_set = keys.select(F.col(right_key).alias("__key")).where(F.col("__key").isNotNull())
-    if max_rows is not None:
-        key_set = bounded_broadcast(key_set.distinct(), max_rows)
-    return df.join(key_set, df[left_key] == key_set["__key"], "left_semi")
-
-
-def null_safe_semi_join(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` appears among ``keys``, NULL matching NULL."""
-    key_set = keys.select(F.col(key).alias("__key"))
-    return df.join(key_set, df[key].eqNullSafe(key_set["__key"]), "left_semi")
-
-
-def null_safe_anti_join(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is absent from ``keys``, NULL matching NULL."""
-    key_set = keys.select(F.col(key).alias("__key"))
-    return df.join(key_set, df[key].eqNullSafe(key_set["__key"]), "left_anti")

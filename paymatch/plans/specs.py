@@ -37,8 +37,3 @@ def spec_sql(name: str) -> str:
     if body[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
-
-
-def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files("paymatch.plans").joinpath("sql").iterdir()
-                  if p.name.endswith(".sql"))

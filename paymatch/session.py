@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
@@ -67,18 +65,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark) + "/rdd")
     return sc.getCheckpointDir()
-
-
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared folder, unique to one job run."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so driver-side code can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-

@@ -81,10 +81,6 @@ def is_published_batch(spark: SparkSession, table: str, batch_id: str) -> bool:
     return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def is_stored_table(spark: SparkSession, path: str) -> bool:
-    return published_version(spark, path) is not None
-
-
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The latest published version of ``table``.
 
