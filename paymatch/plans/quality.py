@@ -94,43 +94,59 @@ def _stacked(agg: DataFrame, checks: list[tuple[int, Check]]) -> DataFrame:
 
 
 def _keyed_checks(df: DataFrame, key: str, checks: list[tuple[int, Check]]) -> DataFrame:
-    """Unique, not-null and range checks of one model in one pass.
-
-    Rows are grouped by the unique key (combined map-side, so a repeated
-    key never collects on one task); per-group counts of the row checks are
-    then summed by one global aggregate. A model already partitioned by the
-    key, such as a rollup, is grouped without a shuffle.
+    """All checks of a model with a unique key, from one grouping of its rows.
+
+    Rows are grouped by the key and by each accepted-values column's
+    offending value (NULL when the value is allowed), combined map-side so a
+    repeated key never collects on one task. A second level by key gives
+    the unique, not-null and range failures; a global distinct count over
+    the same groups gives the accepted-values failures. Both read one plan,
+    so the model is computed once, and a model already partitioned by the
+    key, such as a rollup or the mart, is grouped without a shuffle.
     """
-    row_checks = [(i, c) for i, c in checks if c.kind != "unique"]
-    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"),
-                                 *[_row_failure(c).alias(f"g{i}") for i, c in row_checks])
+    row_checks = [(i, c) for i, c in checks if c.kind in ("not_null", "between")]
+    accepted = [(i, c) for i, c in checks if c.kind == "accepted_values"]
+    bad_values = [F.when(C.accepted_violation(c.column, c.params["values"]), F.col(c.column))
+                  .alias(f"b{i}") for i, c in accepted]
+    groups = df.groupBy(F.col(key), *bad_values).agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.count_if(C.not_null_violation(c.column) if c.kind == "not_null" else
+                     C.between_violation(c.column, c.params.get("min"), c.params.get("max")))
+          .alias(f"g{i}") for i, c in row_checks])
+    per_key = groups.groupBy(key).agg(F.sum("__n").alias("__n"),
+                                      *[F.sum(f"g{i}").alias(f"g{i}") for i, _ in row_checks])
+    keyed = [(i, c) for i, c in checks if c.kind != "accepted_values"]
     aggs = []
-    for i, c in checks:
+    for i, c in keyed:
         if c.kind == "unique":
             aggs.append(F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias(f"f{i}"))
         else:
             aggs.append(F.coalesce(F.sum(f"g{i}"), F.lit(0)).alias(f"f{i}"))
-    return _stacked(groups.agg(*aggs), checks)
+    out = _stacked(per_key.agg(*aggs), keyed)
+    if accepted:
+        distinct = groups.agg(*[F.count_distinct(f"b{i}").alias(f"f{i}") for i, _ in accepted])
+        out = out.unionByName(_stacked(distinct, accepted))
+    return out
 
 
 def run_checks(models: dict[str, DataFrame], suite: list[Check] = SUITE) -> DataFrame:
     """Failures per check as ``(model, column, check, failures, passed)``.
 
     Failures count rows for row checks and distinct values for the unique
-    and accepted-values checks. Rows come in suite order. Per model, the
-    unique check and every not-null and range check share one pass over the
-    unique-key groups; accepted values need their own distinct count, and
-    each relationship is one anti-join.
+    and accepted-values checks. Rows come in suite order. A model with a
+    unique key has all its own checks computed from one grouping by that
+    key; other models fuse their row checks into one aggregate. Each
+    relationship is one anti-join.
     """
     parts: list[DataFrame] = []
     indexed = list(enumerate(suite))
     for model in dict.fromkeys(c.model for c in suite):
         mine = [(i, c) for i, c in indexed if c.model == model]
         unique = [c.column for _, c in mine if c.kind == "unique"]
-        fused = [(i, c) for i, c in mine if c.kind in ("not_null", "between", "unique")]
+        fused = [(i, c) for i, c in mine if c.kind != "relationships"]
         if len(set(unique)) == 1:
             parts.append(_keyed_checks(models[model], unique[0], fused))
-            rest = [(i, c) for i, c in mine if c.kind == "accepted_values"]
+            rest = []
         else:
             rest = [(i, c) for i, c in mine if c.kind in _ROW_KINDS]
             for i, c in mine:
