@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -76,7 +77,7 @@ def write_sample(sampled: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 
 def present_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame | None]:
-    from pyspark.errors import AnalysisException
+    """Readers for the named sources under ``root``; None for an absent one."""
     found: dict[str, DataFrame | None] = {}
     for name in names:
         try:
