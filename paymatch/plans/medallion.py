@@ -10,9 +10,13 @@ published mart in place.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType)
 
 from paymatch.operators import reconcile
 from paymatch.plans.quality import SUITE, UPSTREAM, QualityGateError, run_checks
@@ -21,6 +25,31 @@ from paymatch.sources.store import publish, version_path, write_version
 
 GOLD = "fct_order_reconciliation"
 
+BUILD_LOG_SCHEMA = StructType([
+    StructField("build_id", StringType(), False),
+    StructField("built_at", TimestampNTZType(), False),
+    StructField("model", StringType(), False),
+    StructField("column", StringType(), False),
+    StructField("check", StringType(), False),
+    StructField("failures", LongType(), True),
+    StructField("status", StringType(), False),
+    StructField("published", BooleanType(), False),
+])
+
+
+def build_log_path(target: str) -> str:
+    """Where a build appends the outcome of every check, beside the mart."""
+    return f"{target.rstrip('/')}/_build_log"
+
+
+def _record(spark: SparkSession, target: str, result: "BuildResult") -> None:
+    build_id = result.version or f"unbuilt-{uuid.uuid4().hex[:8]}"
+    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(build_id, at, o.model, o.column, o.check, o.failures, o.status, result.published)
+            for o in result.outcomes]
+    spark.createDataFrame(rows, BUILD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        build_log_path(target))
+
 
 @dataclass
 class CheckOutcome:
@@ -73,7 +102,8 @@ def medallion_build(spark: SparkSession, root: str, target: str, warn_only: bool
     Strict mode (the default) skips models downstream of a failed check and
     publishes nothing then. ``warn_only`` runs everything, reports failures
     and publishes the mart anyway. The result always carries the mart as
-    computed, published or not.
+    computed, published or not; every check's outcome is also appended to
+    the build log beside the mart (:func:`build_log_path`).
     """
     register_layer_views(spark, root)
     models = {name: spark.table(name) for name in BRONZE_VIEWS + SILVER_VIEWS}
@@ -101,6 +131,7 @@ def medallion_build(spark: SparkSession, root: str, target: str, warn_only: bool
         if warn_only or all(o.status == "passed" for o in gold):
             publish(spark, target, version)
             result.published = True
+    _record(spark, target, result)
     if raise_on_failure and not result.ok:
         raise QualityGateError([(o.model, o.column, o.check, o.failures or 0)
                                 for o in result.failed])

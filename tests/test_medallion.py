@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paymatch.plans import models
-from paymatch.plans.medallion import medallion_build
+from paymatch.plans.medallion import build_log_path, medallion_build
 from paymatch.plans.quality import QualityGateError, quality_suite
 from paymatch.sources import parquet, store
 from tests.builders import header, line, payment, table
@@ -24,6 +24,9 @@ def test_strict_build_keeps_previous_mart(spark, data_dir, scratch):
     assert result.mart.exceptAll(mart).count() == 0 and mart.exceptAll(result.mart).count() == 0
     with pytest.raises(QualityGateError):
         medallion_build(spark, root, scratch, raise_on_failure=True)
+    log = spark.read.parquet(build_log_path(scratch))
+    assert log.count() == 2 * 27 and log.where("published").count() == 0
+    assert log.where("status = 'failed' AND model = 'stg_orders' AND check = 'unique'").count() == 2
 
 
 def test_warn_build_publishes_and_reports(spark, data_dir, scratch):
