@@ -20,7 +20,6 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -52,13 +51,18 @@ def write_version(df: DataFrame, table: str, version: str | None = None) -> str:
     return version
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system Spark writes to."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def _read_log(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(table))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    path = _log_path(table)
+    if not _exists(spark, path):
+        return None
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def publish(spark: SparkSession, table: str, version: str, batch_id: str | None = None) -> None:
@@ -81,6 +85,13 @@ def is_published_batch(spark: SparkSession, table: str, batch_id: str) -> bool:
     return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
+def current_path(spark: SparkSession, table: str) -> str:
+    """The folder holding the rows readers should see: the latest published
+    version of a stored table, or the folder itself for plain Parquet."""
+    version = published_version(spark, table)
+    return table if version is None else version_path(table, version)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The latest published version of ``table``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paymatch.sources.manifest import source
+from paymatch.sources.store import read_table
 
 
 def source_path(root: str, name: str) -> str:
@@ -13,5 +14,9 @@ def source_path(root: str, name: str) -> str:
 
 
 def source_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the landed copy of a source as it is; unknown names raise."""
-    return spark.read.parquet(source_path(root, name))
+    """Read the landed copy of a source as it is; unknown names raise.
+
+    A copy landed by this package is a versioned table and reads as its
+    latest published version; any other Parquet folder reads as it is.
+    """
+    return read_table(spark, source_path(root, name))

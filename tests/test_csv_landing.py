@@ -118,3 +118,19 @@ def test_landing_profiles_and_skips_absent(spark, data_dir, scratch):
 def test_landing_nothing_present_fails(spark, local_scratch):
     with pytest.raises(NothingLandedError):
         land_raw_extracts(spark, local_scratch, f"{local_scratch}/out")
+
+
+def test_csv_to_mart_equals_the_mart_of_the_tables(spark, data_dir, scratch):
+    from paymatch.plans import models, views
+
+    src = f"{data_dir}/odd"
+    raw, out = f"{scratch}/raw", f"{scratch}/landing"
+    for name, table in SOURCES.items():
+        C.csv_export(spark.read.parquet(f"{src}/{name}.parquet").coalesce(1), f"{raw}/{table.stem}.csv")
+    land_raw_extracts(spark, raw, out)
+    land_raw_extracts(spark, raw, out)  # landing again replaces, never doubles
+    landed, direct = models.order_reconciliation(spark, out), models.order_reconciliation(spark, src)
+    assert landed.dtypes == direct.dtypes
+    assert landed.exceptAll(direct).count() == 0 and direct.exceptAll(landed).count() == 0
+    counts = {r["view"]: r["rows"] for r in views.layer_views(spark, out).collect()}
+    assert counts["stg_orders"] == spark.read.parquet(f"{src}/shop_orders.parquet").count()
