@@ -129,6 +129,21 @@ def _keyed_checks(df: DataFrame, key: str, checks: list[tuple[int, Check]]) -> D
     return out
 
 
+def _orphan_count(child: DataFrame, parent: DataFrame, check: Check, ordinal: int) -> DataFrame:
+    """Rows of ``child`` whose non-NULL key has no parent, counted.
+
+    Both sides are reduced to one row per key before the anti-join (child
+    keys with their row counts, distinct parent keys), combined map-side, so
+    a key carried by a third of all rows never reaches one task whole.
+    """
+    keys = (child.where(F.col(check.column).isNotNull())
+            .groupBy(F.col(check.column).alias("__key")).agg(F.count(F.lit(1)).alias("__rows")))
+    parents = (parent.select(F.col(check.params["field"]).alias("__parent"))
+               .where(F.col("__parent").isNotNull()).distinct())
+    orphans = keys.join(parents, keys["__key"] == parents["__parent"], "left_anti")
+    return orphans.agg(*_result(check, ordinal, F.coalesce(F.sum("__rows"), F.lit(0))))
+
+
 def run_checks(models: dict[str, DataFrame], suite: list[Check] = SUITE) -> DataFrame:
     """Failures per check as ``(model, column, check, failures, passed)``.
 
@@ -157,9 +172,7 @@ def run_checks(models: dict[str, DataFrame], suite: list[Check] = SUITE) -> Data
             parts.append(_stacked(models[model].agg(*[_row_failure(c).alias(f"f{i}") for i, c in rest]), rest))
         for i, c in mine:
             if c.kind == "relationships":
-                bad = C.check_relationships(models[model], c.column, models[c.params["to"]],
-                                            c.params["field"])
-                parts.append(bad.agg(*_result(c, i, F.count(F.lit(1)))))
+                parts.append(_orphan_count(models[model], models[c.params["to"]], c, i))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
