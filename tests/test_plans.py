@@ -65,3 +65,16 @@ def test_sides_meet_without_a_shuffle(spark, root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # lines by order, payments by (order, method) then by order, headers by order
     assert plan.count("Exchange hashpartitioning(") == 4
+
+
+def test_mart_shuffles_follow_partial_aggregates(spark, root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(models.order_reconciliation(spark, root)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line]
+    partial = [b for b in below if "partial_" in b]
+    assert len(below) == 4 and len(partial) == 3
+    (other,) = [b for b in below if "partial_" not in b]
+    assert "order_status" in other  # only the headers move without a combine

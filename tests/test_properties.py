@@ -45,3 +45,33 @@ def test_mart_laws(spark, lines, pays, heads):
     # Repartitioning the inputs changes nothing.
     again = reconcile.order_reconciliation(o.repartition(3), i.repartition(5), p.repartition(2))
     assert sorted(map(repr, again.collect())) == sorted(map(repr, rows))
+
+
+def test_hot_keys_match_brute_force(spark):
+    # One order holds a third of all rows and a third have no order id.
+    lines, pays = [], []
+    for n in range(900):
+        key = "hot" if n % 3 == 0 else (None if n % 3 == 1 else f"o{n % 50}")
+        lines.append(line(key, n, (n % 97) + 0.13, (n % 7) / 4))
+        pays.append(payment(key, n, ["credit_card", "voucher", "boleto"][n % 3], (n % 89) + 0.37))
+    o = staging.stg_orders(table(spark, "shop_orders", [header("hot")] + [header(f"o{i}") for i in range(50)]))
+    i = staging.stg_order_items(table(spark, "order_lines", lines).repartition(16))
+    p = staging.stg_order_payments(table(spark, "order_payments", pays).repartition(16))
+    rows = {(r["order_id"], r["item_count"] is None): r
+            for r in reconcile.order_reconciliation(o, i, p).collect()}
+    for key in ("hot", "o1"):
+        mine_l = [x for x in lines if x["order_id"] == key]
+        mine_p = [x for x in pays if x["order_id"] == key]
+        r = rows[(key, False)]
+        assert r["item_count"] == len(mine_l)
+        value = sum(_cents(x["price"]) + _cents(x["freight_value"]) for x in mine_l)
+        paid = sum(_cents(x["payment_value"]) for x in mine_p)
+        assert r["order_value"] == Decimal(value) / 100 and r["total_paid"] == Decimal(paid) / 100
+        by_method = {}
+        for x in mine_p:
+            by_method[x["payment_type"]] = by_method.get(x["payment_type"], 0) + _cents(x["payment_value"])
+        best = min(by_method.items(), key=lambda kv: (-kv[1], kv[0]))[0]
+        assert r["dominant_payment_type"] == best
+    null_lines = [x for x in lines if x["order_id"] is None]
+    assert rows[(None, False)]["item_count"] == len(null_lines)
+    assert rows[(None, True)]["payment_row_count"] == sum(x["order_id"] is None for x in pays)
