@@ -121,3 +121,21 @@ def test_streaming_mart_survives_a_crash_mid_batch(spark, data_dir, scratch, mon
     expected = order_reconciliation(staging.stg_orders(raw_orders), staging.stg_order_items(raw_lines),
                                     staging.stg_order_payments(raw_pays))
     assert _same(store.read_table(spark, target), expected)
+
+
+def test_incremental_landing_rejects_a_reordered_header(spark, scratch):
+    import os
+
+    t = source("order_payments")
+    in_dir = f"{scratch}/in".replace("file:", "")
+    os.makedirs(f"{in_dir}/drop-0")
+    with open(f"{in_dir}/drop-0/part.csv", "w") as fh:
+        fh.write("payment_value,order_id,payment_sequential,payment_type,payment_installments\n"
+                 "10.5,o1,1,boleto,1\n")
+    query = start_incremental_landing(spark, t, in_dir, f"{scratch}/out", f"{scratch}/ckpt")
+    try:
+        query.awaitTermination()
+        failed = False
+    except Exception:
+        failed = True
+    assert failed or query.exception() is not None
