@@ -105,8 +105,9 @@ def underpaid_queue(selection: DataFrame) -> DataFrame:
 def recon_status_counts(mart: DataFrame) -> DataFrame:
     """Rows per status over the whole mart with each status's share.
 
-    The share divides by the total over the (at most six) status rows, so
-    the window runs on the aggregated result, never on mart rows.
+    The share divides by the total over the status rows (at most six, as
+    the triage only yields six texts), so the window runs on the aggregated
+    result, never on mart rows.
     """
     counts = mart.groupBy(F.col("recon_status").alias("status")).agg(F.count(F.lit(1)).alias("orders"))
     total = F.sum("orders").over(Window.partitionBy())
@@ -147,7 +148,9 @@ def payment_method_mix(payments: DataFrame) -> DataFrame:
         F.sum("cents").alias("cents"),
         F.try_divide(F.sum("inst_sum").cast("double"), F.sum("inst_n").cast("double"))
         .alias("mean_installments"))
-    total = F.sum("cents").over(Window.partitionBy())
+    # Method texts come from the data, so their number has no bound: the
+    # share divides by a one-row total rather than a window over all methods.
+    total = F.lit(payments.agg(F.sum(to_cents(F.col("payment_value")))).first()[0])
     return (per_type.select(
         "method", F.col("rows").cast("long"), F.col("orders").cast("long"),
         cents_to_money(F.col("cents"), WIDE_MONEY).alias("total_paid"),
