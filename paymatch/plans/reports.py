@@ -7,12 +7,14 @@ method is NULL.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from paymatch.operators import explain
 from paymatch.operators import reports as R
 from paymatch.plans.models import (
     order_reconciliation, stg_order_items, stg_order_payments, stg_orders)
+from paymatch.sources.parquet import mart_scan
 
 
 def _selection(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +85,25 @@ def discount_aware_triage(spark: SparkSession, root: str) -> DataFrame:
 def break_aging(spark: SparkSession, root: str) -> DataFrame:
     """Open breaks per status and age bucket, aged to the latest purchase."""
     return R.break_aging(order_reconciliation(spark, root))
+
+
+def dashboard(spark: SparkSession, mart_target: str, statuses=None, recon_statuses=None,
+              methods=None) -> dict[str, DataFrame]:
+    """Every report of one selection, reading the stored mart once.
+
+    The selection is filtered in the mart scan (pushed down to Parquet) and
+    persisted, so the reports share one read; call ``unpersist`` on the
+    ``selection`` entry when done. A lost executor only recomputes its
+    cached blocks from the stored mart.
+    """
+    mart = mart_scan(spark, mart_target)
+    selection = R.filter_mart(mart, statuses, recon_statuses, methods).persist(StorageLevel.MEMORY_AND_DISK)
+    return {
+        "selection": selection,
+        "filter_options": R.filter_options(mart),
+        "kpi_summary": R.kpi_summary(selection),
+        "status_breakdown": R.status_breakdown(selection),
+        "method_breakdown": R.method_breakdown(selection),
+        "monthly_gap": R.monthly_gap(selection),
+        "underpaid_queue": R.underpaid_queue(selection),
+    }

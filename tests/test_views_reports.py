@@ -111,3 +111,18 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
         assert source_freshness(spark, root, now=now).collect() == fresh_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_dashboard_reads_the_stored_mart_once(spark, data_dir, scratch):
+    from paymatch.plans import reports as P
+    from paymatch.sources import parquet
+
+    root = f"{data_dir}/sf0.01"
+    parquet.mart_table(models.order_reconciliation(spark, root), scratch)
+    views_ = P.dashboard(spark, scratch)
+    try:
+        for name in ("kpi_summary", "status_breakdown", "method_breakdown", "monthly_gap",
+                     "underpaid_queue", "filter_options"):
+            assert views_[name].collect() == getattr(P, name)(spark, root).collect(), name
+    finally:
+        views_["selection"].unpersist()
