@@ -4,8 +4,9 @@ Reads bind columns by header name and start from strings, then cast: a
 declared schema would bind by position and could silently swap columns.
 Text is never altered: no trimming, and only an empty field is NULL, so a
 literal ``NA`` stays text. Quoted fields may hold commas, doubled quotes and
-line breaks, which requires multi-line parsing; malformed records fail the
-read instead of turning into NULLs.
+line breaks; line breaks need multi-line parsing, which is the default and
+is used for free-text tables. Malformed records fail the read instead of
+turning into NULLs.
 """
 
 from __future__ import annotations
@@ -40,14 +41,16 @@ WRITE_OPTIONS = {
 
 def csv_scan_typed(spark: SparkSession, path: str, timestamp_cols: Iterable[str] = (),
                    types: dict[str, str] | None = None,
-                   null_values: Iterable[str] = ()) -> DataFrame:
+                   null_values: Iterable[str] = (), multi_line: bool = True) -> DataFrame:
     """Read CSV with a header; parse ``timestamp_cols`` as ``timestamp_ntz``
     and cast the columns named in ``types``. Other columns stay strings.
 
     ``null_values`` lists extra texts (such as ``NA``) to read as NULL; by
-    default only an empty field is NULL.
+    default only an empty field is NULL. ``multi_line=False`` lets Spark
+    split large files across tasks; a quoted line break then fails the read
+    as a malformed record instead of splitting a row.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)
     ts = set(timestamp_cols)
     types = types or {}
     nulls = list(null_values)

@@ -36,7 +36,8 @@ def landed_path(out_dir: str, table: SourceTable) -> str:
 
 def _read_if_present(spark: SparkSession, path: str, table: SourceTable) -> DataFrame | None:
     try:
-        return csv_scan_typed(spark, path, table.timestamp_cols, table.types)
+        return csv_scan_typed(spark, path, table.timestamp_cols, table.types,
+                              multi_line=table.free_text)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None

@@ -20,6 +20,9 @@ class SourceTable:
     name: str
     stem: str
     columns: tuple[tuple[str, str], ...] = ()
+    # Free text may hold quoted line breaks, which needs multi-line parsing;
+    # that makes each file one task, so only such tables use it.
+    free_text: bool = False
 
     @property
     def timestamp_cols(self) -> tuple[str, ...]:
@@ -64,14 +67,14 @@ SOURCES: dict[str, SourceTable] = {
         SourceTable("order_reviews", "order_reviews", (
             ("review_id", "string"), ("order_id", "string"), ("review_score", "bigint"),
             ("review_comment_title", "string"), ("review_comment_message", "string"),
-            ("review_creation_date", TS), ("review_answer_timestamp", TS))),
+            ("review_creation_date", TS), ("review_answer_timestamp", TS)), free_text=True),
     ]
 }
 
 # Tables landed when present but read by no model; their columns are kept
-# as text.
+# as text, and as their content is unknown they are parsed multi-line.
 OPTIONAL_SOURCES: dict[str, SourceTable] = {
-    "geolocation": SourceTable("geolocation", "geolocation"),
+    "geolocation": SourceTable("geolocation", "geolocation", free_text=True),
 }
 
 

@@ -134,3 +134,11 @@ def test_csv_to_mart_equals_the_mart_of_the_tables(spark, data_dir, scratch):
     assert landed.exceptAll(direct).count() == 0 and direct.exceptAll(landed).count() == 0
     counts = {r["view"]: r["rows"] for r in views.layer_views(spark, out).collect()}
     assert counts["stg_orders"] == spark.read.parquet(f"{src}/shop_orders.parquet").count()
+
+
+def test_splittable_tables_fail_on_a_quoted_line_break(spark, local_scratch):
+    raw, out = f"{local_scratch}/raw", f"{local_scratch}/out"
+    _write(f"{raw}/sellers.csv", b'seller_id,seller_zip_code_prefix,seller_city,seller_state\n'
+                                 b's1,01000,"sao\npaulo",SP\n')
+    with pytest.raises(Exception):
+        land_raw_extracts(spark, raw, out).collect()
