@@ -39,7 +39,7 @@ WRITE_OPTIONS = {
 }
 
 
-def csv_scan_typed(spark: SparkSession, path: str, timestamp_cols: Iterable[str] = (),
+def csv_scan_typed(spark: SparkSession, path: str | list[str], timestamp_cols: Iterable[str] = (),
                    types: dict[str, str] | None = None,
                    null_values: Iterable[str] = (), multi_line: bool = True) -> DataFrame:
     """Read CSV with a header; parse ``timestamp_cols`` as ``timestamp_ntz``

@@ -11,7 +11,8 @@ row to the log through Spark's job commit, so it is atomic on any file
 system Spark writes to. Readers resolve the latest published version, so
 they never see a mix of old and new rows, and a failed or unchecked write is
 simply never published. The same log records merged batch ids, which makes
-incremental merges idempotent.
+incremental merges idempotent. An append-only table publishes one part per
+batch instead, and readers take the union of its published parts.
 """
 
 from __future__ import annotations
@@ -110,6 +111,28 @@ def read_published_or_none(spark: SparkSession, table: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(version_path(table, version))
 
 
+def append_part(df: DataFrame, table: str, batch_id: str) -> None:
+    """Append ``df`` to an append-only table as one published part.
+
+    A part written but not yet published (say, by a run that died) is never
+    read; publishing records ``batch_id``, so a caller can skip a batch that
+    was already appended.
+    """
+    spark = df.sparkSession
+    publish(spark, table, write_version(df, table), batch_id)
+
+
+def read_appended(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    """Every published part of an append-only table, unioned."""
+    log = _read_log(spark, table)
+    versions = [] if log is None else [r["version"] for r in log.select("version").distinct().collect()]
+    if not versions:
+        if schema is None:
+            raise FileNotFoundError(f"nothing appended to {table} yet")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*[version_path(table, v) for v in sorted(versions)])
+
+
 def store_table(df: DataFrame, table: str, batch_id: str | None = None) -> DataFrame:
     """Write ``df`` as a new version, publish it and return the stored rows."""
     spark = df.sparkSession

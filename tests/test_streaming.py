@@ -10,7 +10,7 @@ from paymatch.operators.reconcile import order_reconciliation
 from paymatch.plans.incremental import merge_mart
 from paymatch.sources import csv, store
 from paymatch.sources.manifest import source
-from paymatch.streaming.landing import start_incremental_landing
+from paymatch.streaming.landing import landed_rows, start_incremental_landing
 from paymatch.streaming.reconciliation import start_streaming_reconciliation
 
 
@@ -31,7 +31,7 @@ def test_incremental_landing_exactly_once(spark, data_dir, scratch):
         csv.csv_export(part.coalesce(1), f"{in_dir}/drop-{i}")
         start_incremental_landing(spark, t, in_dir, out, ckpt).awaitTermination()
     start_incremental_landing(spark, t, in_dir, out, ckpt).awaitTermination()
-    landed = spark.read.parquet(out)
+    landed = landed_rows(spark, t, out)
     assert landed.dtypes == pays.dtypes
     assert _same(landed, pays)
 
@@ -123,19 +123,38 @@ def test_streaming_mart_survives_a_crash_mid_batch(spark, data_dir, scratch, mon
     assert _same(store.read_table(spark, target), expected)
 
 
-def test_incremental_landing_rejects_a_reordered_header(spark, scratch):
+def test_incremental_landing_binds_columns_by_header_name(spark, scratch):
     import os
 
     t = source("order_payments")
     in_dir = f"{scratch}/in".replace("file:", "")
     os.makedirs(f"{in_dir}/drop-0")
     with open(f"{in_dir}/drop-0/part.csv", "w") as fh:
-        fh.write("payment_value,order_id,payment_sequential,payment_type,payment_installments\n"
-                 "10.5,o1,1,boleto,1\n")
-    query = start_incremental_landing(spark, t, in_dir, f"{scratch}/out", f"{scratch}/ckpt")
+        fh.write("payment_value,order_id,extra,payment_sequential,payment_type,payment_installments\n"
+                 "10.5,o1,x,1,boleto,1\n")
+    start_incremental_landing(spark, t, in_dir, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    (row,) = landed_rows(spark, t, f"{scratch}/out").collect()
+    assert (row["order_id"], row["payment_value"], row["payment_type"]) == ("o1", 10.5, "boleto")
+
+
+def test_incremental_landing_skips_a_replayed_batch(spark, data_dir, scratch, monkeypatch):
+    import paymatch.streaming.landing as live
+
+    pays = spark.read.parquet(f"{data_dir}/sf0.001/order_payments.parquet")
+    t = source("order_payments")
+    in_dir, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    csv.csv_export(pays.coalesce(1), f"{in_dir}/drop-0")
+    real_append = live.append_part
+
+    def append_then_die(df, table, batch_id):
+        real_append(df, table, batch_id)
+        raise RuntimeError("simulated loss after the append, before the stream commits")
+
+    monkeypatch.setattr(live, "append_part", append_then_die)
     try:
-        query.awaitTermination()
-        failed = False
+        start_incremental_landing(spark, t, in_dir, out, ckpt).awaitTermination()
     except Exception:
-        failed = True
-    assert failed or query.exception() is not None
+        pass
+    monkeypatch.setattr(live, "append_part", real_append)
+    start_incremental_landing(spark, t, in_dir, out, ckpt).awaitTermination()
+    assert _same(landed_rows(spark, t, out), pays)
