@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 READ_OPTIONS = {
@@ -39,6 +39,14 @@ WRITE_OPTIONS = {
 }
 
 
+def _strict_cast(text: Column, target: str, name: str) -> Column:
+    """Cast text, failing on a value that does not parse, even with ANSI off."""
+    typed = text.cast(target)
+    bad = text.isNotNull() & typed.isNull()
+    message = F.concat(F.lit(f"malformed {target} in column {name}: "), text)
+    return F.when(bad, F.raise_error(message)).otherwise(typed)
+
+
 def csv_scan_typed(spark: SparkSession, path: str | list[str], timestamp_cols: Iterable[str] = (),
                    types: dict[str, str] | None = None,
                    null_values: Iterable[str] = (), multi_line: bool = True) -> DataFrame:
@@ -59,10 +67,9 @@ def csv_scan_typed(spark: SparkSession, path: str | list[str], timestamp_cols: I
         col = F.col(f"`{name}`")
         if nulls:
             col = F.when(col.isin(nulls), F.lit(None)).otherwise(col)
-        if name in ts:
-            col = col.cast("timestamp_ntz")
-        elif name in types and types[name] != "string":
-            col = col.cast(types[name])
+        target = "timestamp_ntz" if name in ts else types.get(name, "string")
+        if target != "string":
+            col = _strict_cast(col, target, name)
         cols.append(col.alias(name))
     return raw.select(cols)
 

@@ -142,3 +142,14 @@ def test_splittable_tables_fail_on_a_quoted_line_break(spark, local_scratch):
                                  b's1,01000,"sao\npaulo",SP\n')
     with pytest.raises(Exception):
         land_raw_extracts(spark, raw, out).collect()
+
+
+def test_malformed_number_fails_with_ansi_off(spark, local_scratch):
+    path = f"{local_scratch}/payments.csv"
+    _write(path, b"order_id,payment_sequential\no1,not-a-number\n")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="malformed"):
+            C.csv_scan_typed(spark, path, types={"payment_sequential": "bigint"}).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
