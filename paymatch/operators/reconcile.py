@@ -35,8 +35,10 @@ MART_COLUMNS = BALANCE_COLUMNS + ["recon_status"]
 
 _VALUE_SIDE = {"item_count": "long", "order_value_cents": "long"}
 _PAID_SIDE = {"payment_row_count": "long", "used_voucher": "boolean",
-              "total_paid_cents": "long", "dominant_payment_type": "string",
-              "voucher_cents": "long", "max_installments": "long"}
+              "total_paid_cents": "long", "dominant_payment_type": "string"}
+# Paid-side explanations, carried only when asked for: inside the generator's
+# structs the optimizer could not prune them.
+_EXPLAIN_SIDE = {"voucher_cents": "long", "max_installments": "long"}
 
 
 def _side(df: DataFrame, present: dict[str, str], absent: dict[str, str]) -> DataFrame:
@@ -45,22 +47,24 @@ def _side(df: DataFrame, present: dict[str, str], absent: dict[str, str]) -> Dat
     return df.select("order_id", *cols)
 
 
-def combine_sides(values: DataFrame, paid: DataFrame) -> DataFrame:
+def combine_sides(values: DataFrame, paid: DataFrame, explain: bool = False) -> DataFrame:
     """One row per order id with both rollups side by side.
 
     The rollups hold at most one row per key, so ``max`` just picks the
     present side. NULL keys never pair: the NULL-key group is split back
     into a value-only and a paid-only row, and the paid one has no dominant
-    method.
+    method. With ``explain`` the paid side also carries the voucher value
+    and the most instalments.
     """
-    both = _side(values, _VALUE_SIDE, _PAID_SIDE).unionByName(_side(paid, _PAID_SIDE, _VALUE_SIDE))
-    rolled = both.groupBy("order_id").agg(*[F.max(c).alias(c) for c in {**_VALUE_SIDE, **_PAID_SIDE}])
-    whole = F.struct(*[F.col(c) for c in {**_VALUE_SIDE, **_PAID_SIDE}])
+    paid_side = {**_PAID_SIDE, **(_EXPLAIN_SIDE if explain else {})}
+    both = _side(values, _VALUE_SIDE, paid_side).unionByName(_side(paid, paid_side, _VALUE_SIDE))
+    rolled = both.groupBy("order_id").agg(*[F.max(c).alias(c) for c in {**_VALUE_SIDE, **paid_side}])
+    whole = F.struct(*[F.col(c) for c in {**_VALUE_SIDE, **paid_side}])
     value_only = F.struct(*[F.col(c) for c in _VALUE_SIDE],
-                          *[F.lit(None).cast(t).alias(c) for c, t in _PAID_SIDE.items()])
+                          *[F.lit(None).cast(t).alias(c) for c, t in paid_side.items()])
     paid_only = F.struct(*[F.lit(None).cast(t).alias(c) for c, t in _VALUE_SIDE.items()],
                          *[F.lit(None).cast(t).alias(c) if c == "dominant_payment_type" else F.col(c)
-                           for c, t in _PAID_SIDE.items()])
+                           for c, t in paid_side.items()])
     sides = F.when(
         F.col("order_id").isNull(),
         F.filter(F.array(value_only, paid_only),
@@ -99,7 +103,7 @@ def reconcile_balances(orders: DataFrame, items: DataFrame, payments: DataFrame,
                        explain: bool = False) -> DataFrame:
     """Both sides per order, one-sided orders kept, header and gap attached."""
     sides = combine_sides(value_rollup(line_facts(items)),
-                          paid_rollup(payment_method_facts(payments)))
+                          paid_rollup(payment_method_facts(payments)), explain)
     return attach_headers(sides, orders, explain)
 
 
