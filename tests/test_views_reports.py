@@ -12,7 +12,6 @@ from paymatch.operators import reports as R
 from paymatch.plans import models
 from paymatch.plans.freshness import source_freshness
 from paymatch.plans.views import layer_views
-from paymatch.sources import store
 
 
 def test_views_follow_a_replaced_landed_copy(spark, data_dir, scratch):
