@@ -186,3 +186,19 @@ def test_discount_aware_triage_splits_explained_breaks(spark):
     assert got["exceeded"] == ("voucher_reduced", "voucher_exceeded", D("3.00"))
     assert got["interest"][1] == "instalment_interest"
     assert got["over"][1] == "overpaid"
+
+
+def test_dim_date_covers_every_day(spark):
+    import datetime as dt
+
+    from paymatch.operators.dimensions import dim_date
+
+    times = [(dt.datetime(2016, 2, 28, 23, 59),), (dt.datetime(2016, 3, 2, 0, 1),), (None,)]
+    df = spark.createDataFrame(times, "ordered_at timestamp_ntz")
+    rows = [tuple(r) for r in dim_date(df, "ordered_at").orderBy("date").collect()]
+    assert [r[0] for r in rows] == [dt.date(2016, 2, 28), dt.date(2016, 2, 29), dt.date(2016, 3, 1),
+                                    dt.date(2016, 3, 2)]
+    assert rows[0][1:] == (2016, 2, 28, 7, "2016-02")  # a Sunday
+    assert rows[2][4:] == (2, "2016-03")  # a Tuesday
+    empty = spark.createDataFrame([], "ordered_at timestamp_ntz")
+    assert dim_date(empty, "ordered_at").count() == 0
