@@ -88,3 +88,15 @@ def test_coherent_sample_writes_consistent_tables(spark, data_dir, scratch):
         t = SOURCES[name]
         other = csv_scan_typed(spark, f"{again}/{name}", t.timestamp_cols, t.types)
         assert other.exceptAll(back[name]).count() == 0 and back[name].exceptAll(other).count() == 0
+
+
+def test_without_lines_products_and_sellers_stay_whole(spark, data_dir):
+    root = f"{data_dir}/odd"
+    tables = {name: spark.read.parquet(f"{root}/{name}.parquet")
+              for name in ("shop_orders", "buyers", "products", "sellers", "category_names")}
+    tables["order_lines"] = None
+    out = P.sample_tables(tables, 50, 3)
+    assert "order_lines" not in out
+    assert out["products"].count() == tables["products"].count()
+    assert out["sellers"].count() == tables["sellers"].count()
+    assert out["shop_orders"].count() == 50
