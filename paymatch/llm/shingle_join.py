@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymatch.llm.components import components
+from paymatch.llm.groups import list_rows, sorted_groups
 from paymatch.llm.storage import read_table, stored
 from paymatch.llm.words import gram_hashes, text_blocks, words_of
 
@@ -174,22 +175,11 @@ def _compared(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     task = ["block", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, rows = None, []
-        for batch in batches:
-            keys = list(zip(*(batch[c].to_pylist() for c in task)))
-            grams = batch["grams"]
-            for i, (key, id_, n) in enumerate(zip(keys, batch["id"].to_pylist(), batch["n"].to_pylist())):
-                if key != current:
-                    yield from found(rows)
-                    current, rows = key, []
-                rows.append((id_, n, grams[i].values.to_numpy()))
-        yield from found(rows)
-
-    def found(rows: list) -> Iterator[pa.RecordBatch]:
-        if len(rows) > 1:
-            ids, sizes, grams = zip(*rows)
-            if edges := _linked(np.array(ids), np.array(sizes), list(grams), percent):
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*edges)], ["a", "b"])
+        for group in sorted_groups(batches, task):
+            if group.num_rows > 1:
+                edges = _linked(group["id"].to_numpy(), group["n"].to_numpy(), list_rows(group["grams"]), percent)
+                if edges:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*edges)], ["a", "b"])
 
     return dealt.repartition(*task).sortWithinPartitions(*task, "id").mapInArrow(compare, "a long, b long")
 

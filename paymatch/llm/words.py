@@ -80,14 +80,14 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Tex
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running polynomial hash; entry ``i`` covers the first ``i`` bytes."""
+    """Running polynomial hash of bytes or of other hashes; entry ``i`` covers the first ``i``."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(len(data) + 1)[0][:len(data)], out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte span, the same wherever the span stands."""
+    """Hash of each span, the same wherever the span stands."""
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
