@@ -53,7 +53,7 @@ def dealt_rows(part: np.ndarray, parts: int, columns: dict[str, np.ndarray]) ->
 
 def gathered(group: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
     """All values of a packed column of a group, in row order."""
-    return np.frombuffer(b"".join(group[name].to_pylist()), kind)
+    return np.frombuffer(b"".join(v for v in group[name].to_pylist() if v), kind)
 
 
 def repeated(values: np.ndarray) -> np.ndarray:

@@ -27,22 +27,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymatch.llm.components import components
-from paymatch.llm.groups import list_rows, sorted_groups
+from paymatch.llm.groups import dealt_rows, gathered, list_rows, sorted_groups
 from paymatch.llm.storage import read_table, stored
 from paymatch.llm.words import gram_hashes, text_blocks, words_of
 
 #: Sets above this size never enumerate pairs.
 LARGEST_SMALL_SET = 200
+#: Bits kept of an n-gram's hash. Two documents must agree by chance in it to look more alike.
+GRAM_BITS = 48
 #: Comparisons of one task cover sets of about this many n-grams together.
 TASK_GRAMS = 4_000_000
 
 
-def gram_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Position and distinct n-gram hashes of each text; a shorter text is one n-gram."""
+def gram_sets(column: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Distinct n-gram hashes of each text, a block at a time; a shorter text is one n-gram."""
     for block in text_blocks(column):
         words = words_of(block)
-        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-            yield block.first + i, np.unique(gram_hashes(words.hashes[a:b], min(size, max(b - a, 1))))
+        yield block.first, [np.unique(gram_hashes(words.hashes[a:b], min(size, max(b - a, 1))))
+                            for a, b in zip(words.first[:-1], words.first[1:])]
+
+
+def _six_bytes(grams: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).view("V6").ravel()
+
+
+def _from_six_bytes(packed: np.ndarray) -> np.ndarray:
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, :6] = packed.reshape(-1, 6)
+    return wide.view("<i8").ravel()
 
 
 def _shared_grams(texts: DataFrame, size: int) -> DataFrame:
@@ -52,23 +64,19 @@ def _shared_grams(texts: DataFrame, size: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
-            sets = [s for _, s in gram_sets(batch["text"], size)]
-            sizes = np.array([len(s) for s in sets], np.int64)
-            grams = np.concatenate([*sets, np.zeros(0, np.uint64)])
-            owners = np.repeat(ids, sizes)
-            part, home = (grams % np.uint64(parts)).astype(np.int64), np.arange(len(ids)) % parts
-            order, at_home = np.argsort(part, kind="stable"), np.argsort(home, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            homes = np.searchsorted(home[at_home], np.arange(parts + 1))
-            rows = [(p, grams[order[a:b]].tobytes(), owners[order[a:b]].tobytes(), ids[at_home[c:d]].tobytes(), sizes[at_home[c:d]].tobytes())
-                    for p, a, b, c, d in zip(range(parts), cuts[:-1], cuts[1:], homes[:-1], homes[1:]) if b > a or d > c]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
-                                             ["part", "grams", "owners", "ids", "sizes"])
+            for first, sets in gram_sets(batch["text"], size):
+                own, sizes = ids[first:first + len(sets)], np.array([len(s) for s in sets], np.int64)
+                grams = np.concatenate(sets) >> np.uint64(64 - GRAM_BITS)
+                spread = dealt_rows((grams % np.uint64(parts)).astype(np.int64), parts,
+                                    {"grams": _six_bytes(grams), "owners": np.repeat(own, sizes)})
+                totals = dealt_rows(np.arange(len(own)) % parts, parts, {"ids": own, "sizes": sizes})
+                for rows in (spread, totals):
+                    yield pa.RecordBatch.from_arrays(
+                        [rows[c] if c in rows.schema.names else pa.nulls(rows.num_rows, pa.binary()) for c in columns], columns)
 
     def count(group: pa.Table) -> pa.Table:
-        joined = {c: b"".join(group[c].to_pylist()) for c in ("grams", "owners", "ids", "sizes")}
-        grams, owners = np.frombuffer(joined["grams"], np.int64), np.frombuffer(joined["owners"], np.int64)
-        ids, sizes = np.frombuffer(joined["ids"], np.int64), np.frombuffer(joined["sizes"], np.int64)
+        grams, owners = _from_six_bytes(gathered(group, "grams", np.uint8)), gathered(group, "owners")
+        ids, sizes = gathered(group, "ids"), gathered(group, "sizes")
         order = np.argsort(grams)
         begins = np.flatnonzero(np.concatenate([[True], grams[order[1:]] != grams[order[:-1]]])) if len(grams) else np.zeros(0, int)
         rows = np.diff(np.append(begins, len(grams)))
@@ -81,11 +89,12 @@ def _shared_grams(texts: DataFrame, size: int) -> DataFrame:
         lists = lambda values: pa.ListArray.from_arrays(pa.array(borders), pa.array(values))
         return pa.table({"id": np.concatenate([owners[order[firsts]], ids]),
                          "n": np.concatenate([np.zeros(len(firsts), np.int64), sizes]),
-                         "grams": lists(grams[order]), "rows": lists(rows.astype(np.int64))})
+                         "grams": lists(grams[order]), "rows": lists(rows.astype(np.int32))})
 
+    columns = ["part", "grams", "owners", "ids", "sizes"]
     dealt = texts.select(F.col("id").cast("long").alias("id"), "text").where("id is not null").mapInArrow(
         deal, "part int, grams binary, owners binary, ids binary, sizes binary")
-    counted = dealt.groupBy("part").applyInArrow(count, "id long, n long, grams array<long>, rows array<long>")
+    counted = dealt.groupBy("part").applyInArrow(count, "id long, n long, grams array<long>, rows array<int>")
     return counted.groupBy("id").agg(F.max("n").alias("n"), F.flatten(F.collect_list("grams")).alias("grams"),
                                      F.flatten(F.collect_list("rows")).alias("rows"))
 
