@@ -9,9 +9,12 @@ merged in by the bytes before a sampled one and its name. Neighbours with equal
 prefixes mark repeated strings. Names are hashes, which order suffixes the same
 on every machine without being sent back to the texts.
 
-Most text never repeats, so positions are ruled out first: two equal strings share
-the piece of 64 bytes with the smallest hash in them. Only strings whose such piece
-occurs more than once are sorted.
+Most strings are settled before the sort. Two equal strings share the piece of 64
+bytes with the smallest hash in them, so a string whose piece occurs once is unique.
+Neighbouring strings with the same piece form a run. Where the whole text of a run
+occurs again, all its strings repeat, and one such run stands for the others in the
+sort. Left to sort are runs that share a piece but not their whole text, which is
+where repeated passages begin, end or differ.
 """
 
 from __future__ import annotations
@@ -59,51 +62,74 @@ def _marked(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
-def _owners(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """First start, number of starts and piece hash for each run of strings that share their smallest piece."""
+def _string_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """First start, number of strings, piece hash and whole-text hash of each run that shares its smallest piece."""
     closed = _marked(len(data), np.maximum(offsets[1:] - length + 1, offsets[:-1]), offsets[1:])
     for begin in range(0, max(len(data) - length + 1, 0), STRETCH):
         part = data[begin:begin + STRETCH + length - 1]
         at = np.arange(len(part) - PIECE + 1)
-        hashes = span_hashes(prefix_hashes(part), at, at + PIECE)
+        sums = prefix_hashes(part)
+        hashes = span_hashes(sums, at, at + PIECE)
         keys = (hashes >> np.uint64(POSITION_BITS) << np.uint64(POSITION_BITS)) | at.astype(np.uint64)
         piece = (_smallest(keys, length - PIECE + 1) & np.uint64((1 << POSITION_BITS) - 1)).astype(np.int64)
         open_ = np.flatnonzero(~closed[begin:begin + len(piece)])
         if len(open_):
             turns = np.flatnonzero(np.concatenate([[True], (piece[open_[1:]] != piece[open_[:-1]]) | (np.diff(open_) > 1)]))
-            yield open_[turns] + begin, np.diff(np.append(turns, len(open_))), hashes[piece[open_[turns]]]
+            counts = np.diff(np.append(turns, len(open_)))
+            first = open_[turns]
+            yield first + begin, counts, hashes[piece[first]], span_hashes(sums, first, first + counts - 1 + length)
 
 
-def _possible(texts: DataFrame, length: int, parts: int) -> DataFrame:
-    """Per id the runs of strings that may repeat, each as 256 * start + number of strings."""
+def _runs_to_settle(texts: DataFrame, length: int, parts: int) -> DataFrame:
+    """Per id the runs that repeat whole or must be sorted, packed by ``_packed``."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
             for block in text_blocks(batch["text"]):
-                for start, count, piece in _owners(block.data, block.offsets, length):
+                for start, count, piece, whole in _string_runs(block.data, block.offsets, length):
                     owner = np.searchsorted(block.offsets, start, side="right") - 1
                     yield dealt_rows((piece % np.uint64(parts)).astype(np.int64), parts,
-                                     {"piece": piece, "id": ids[block.first + owner], "run": (start - block.offsets[owner]) * 256 + count})
+                                     {"piece": piece, "whole": whole, "id": ids[block.first + owner],
+                                      "run": _packed(start - block.offsets[owner], count)})
 
-    def keep(group: pa.Table) -> pa.Table:
-        often = repeated(gathered(group, "piece"))
-        return pa.table({"id": gathered(group, "id")[often], "run": gathered(group, "run")[often]})
+    def settle(group: pa.Table) -> pa.Table:
+        piece, whole = gathered(group, "piece"), gathered(group, "whole")
+        order = np.lexsort((whole, piece))
+        new_piece = np.concatenate([[True], piece[order[1:]] != piece[order[:-1]]])
+        new_whole = np.concatenate([[True], whole[order[1:]] != whole[order[:-1]]]) | new_piece
+        texts_of_piece = np.bincount(np.cumsum(new_piece) - 1, new_whole)[np.cumsum(new_piece) - 1]
+        sort = np.zeros(len(piece), bool)
+        sort[order] = new_whole & (texts_of_piece > 1)
+        known = repeated(whole)
+        told = sort | known
+        return pa.table({"id": gathered(group, "id")[told], "run": (gathered(group, "run") + 2 * known + sort)[told]})
 
-    dealt = texts.mapInArrow(deal, "part int, piece binary, id binary, run binary")
-    return dealt.groupBy("part").applyInArrow(keep, "id long, run long").groupBy("id").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    dealt = texts.mapInArrow(deal, "part int, piece binary, whole binary, id binary, run binary")
+    return dealt.groupBy("part").applyInArrow(settle, "id long, run long").groupBy("id").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+
+
+def _packed(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A run's first start and number of strings, with room for two flags: repeats whole (2), to be sorted (1)."""
+    return start * 1024 + count * 4
+
+
+def _ranges(runs: np.ndarray, flag: int, offset: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs that have a flag."""
+    chosen = runs[(runs & flag) > 0]
+    return chosen // 1024 + offset, chosen // 1024 + offset + chosen % 1024 // 4
 
 
 def _blocks_of(lot: pa.Table) -> Iterator[tuple]:
-    """Blocks of a lot in id order, with ids and the places of strings that may repeat."""
+    """Blocks of a lot in id order: ids, places of strings to sort, and ranges of strings known to repeat."""
     lot = lot.sort_by("id").combine_chunks()
     runs, ids = list_rows(lot["runs"]), lot["id"].to_numpy()
-    column = lot["text"].chunk(0) if lot.num_rows else pa.array([], pa.string())
-    for block in text_blocks(column):
-        own = [runs[i] // 256 + offset for i, offset in zip(range(block.first, block.last), block.offsets)]
-        starts = np.concatenate(own)
-        counts = np.concatenate([runs[i] % 256 for i in range(block.first, block.last)])
-        places = np.flatnonzero(_marked(len(block.data), starts, starts + counts))
-        yield block, ids[block.first:block.last], places
+    for block in text_blocks(lot["text"].chunk(0)):
+        joined = []
+        for flag in (1, 2):
+            found = [_ranges(runs[i], flag, offset) for i, offset in zip(range(block.first, block.last), block.offsets)]
+            joined.append([np.concatenate(side) for side in zip(*found)])
+        places = np.flatnonzero(_marked(len(block.data), *joined[0]))
+        yield block, ids[block.first:block.last], places, joined[1]
 
 
 def _prefixes(data: np.ndarray, turn: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,10 +155,13 @@ def _prefixes(data: np.ndarray, turn: np.ndarray, places: np.ndarray, length: in
 
 
 def _keys_of(lot: pa.Table, length: int) -> Iterator[tuple]:
-    for block, ids, places in _blocks_of(lot):
+    """Blocks of a lot with their ids, sort keys, the place of each key, and ranges known to repeat."""
+    for block, ids, places, known in _blocks_of(lot):
+        keys = np.zeros(0, np.uint64), places
         if len(places):
             begin = block.offsets[np.searchsorted(block.offsets, places, side="right") - 1]
-            yield block, ids, *_prefixes(block.data, (places - begin) % 3, places, length)
+            keys = _prefixes(block.data, (places - begin) % 3, places, length)
+        yield block, ids, *keys, known
 
 
 def remove_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
@@ -152,11 +181,11 @@ def remove_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
     heads = stored(texts.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "text-heads")
     equal = heads.where(F.col("n_bytes") >= length).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
     copies = stored(heads.join(equal, "digest").select("id", "first"), "equal-texts")
-    runs = stored(_possible(texts, length, parts).join(copies.where("id <> first"), "id", "left_anti"), "possible-repeats")
-    totals = runs.agg(F.count("*"), F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda total, r: total + r % 256))).first()
+    runs = stored(_runs_to_settle(texts, length, parts).join(copies.where("id <> first"), "id", "left_anti"), "possible-repeats")
+    totals = runs.agg(F.count("*"), F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda total, r: total + (r % 2) * (r % 1024)))).first()
     ids = runs.select("id")
     chosen = texts.join(F.broadcast(ids) if totals[0] <= BROADCAST_IDS else ids, "id", "left_semi")
-    lots = (totals[1] or 0) // LOT_STRINGS + 1
+    lots = max(parts, (totals[1] or 0) // (4 * LOT_STRINGS))
     held = stored(chosen.join(runs, "id").withColumn("lot", F.pmod(F.xxhash64("id"), F.lit(lots)).cast("int")), "texts-with-repeats")
 
     def deal(lot: pa.Table) -> pa.Table:
@@ -179,10 +208,10 @@ def remove_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
             own = order[cuts[p]:cuts[p + 1]]
             often[own] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own))
         rows, done = [], 0
-        for block, ids_, keys_, places in found:
+        for block, ids_, _, places, (first, last) in found:
             starts = np.unique(places[often[done:done + len(places)]])
             done += len(places)
-            gone = _marked(len(block.data), starts, starts + length)
+            gone = _marked(len(block.data), np.concatenate([starts, first]), np.concatenate([starts + length, last - 1 + length]))
             for id_, a, b in zip(ids_, block.offsets[:-1], block.offsets[1:]):
                 if (own := gone[a:b]).any():
                     left = block.data[a:b][~own].tobytes()
