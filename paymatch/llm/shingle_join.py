@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from paymatch.llm.storage import read_table, stored
 from paymatch.llm.words import gram_hashes, text_blocks, words_of
 
 #: Sets above this size never enumerate pairs.
-LARGEST_SMALL_SET = 200
+LARGEST_SMALL_SET = 50
 #: Bits kept of an n-gram's hash. Two documents must agree by chance in it to look more alike.
 GRAM_BITS = 48
 #: Comparisons of one task cover sets of about this many n-grams together.
@@ -69,34 +70,37 @@ def _shared_grams(texts: DataFrame, size: int) -> DataFrame:
                 grams = np.concatenate(sets) >> np.uint64(64 - GRAM_BITS)
                 spread = dealt_rows((grams % np.uint64(parts)).astype(np.int64), parts,
                                     {"grams": _six_bytes(grams), "owners": np.repeat(own, sizes)})
-                totals = dealt_rows(np.arange(len(own)) % parts, parts, {"ids": own, "sizes": sizes})
+                totals = dealt_rows(own % parts, parts, {"ids": own, "sizes": sizes})
                 for rows in (spread, totals):
                     yield pa.RecordBatch.from_arrays(
                         [rows[c] if c in rows.schema.names else pa.nulls(rows.num_rows, pa.binary()) for c in columns], columns)
 
     def count(group: pa.Table) -> pa.Table:
         grams, owners = _from_six_bytes(gathered(group, "grams", np.uint8)), gathered(group, "owners")
-        ids, sizes = gathered(group, "ids"), gathered(group, "sizes")
         order = np.argsort(grams)
-        begins = np.flatnonzero(np.concatenate([[True], grams[order[1:]] != grams[order[:-1]]])) if len(grams) else np.zeros(0, int)
+        begins = np.flatnonzero(np.concatenate([np.ones(min(len(grams), 1), bool), grams[order[1:]] != grams[order[:-1]]]))
         rows = np.diff(np.append(begins, len(grams)))
         rows = np.repeat(rows, rows)
         order, rows = order[rows > 1], rows[rows > 1]
-        by_owner = np.argsort(owners[order], kind="stable")
-        order, rows = order[by_owner], rows[by_owner]
-        firsts = np.flatnonzero(np.concatenate([[True], owners[order[1:]] != owners[order[:-1]]])) if len(order) else np.zeros(0, int)
-        borders = np.concatenate([firsts, np.full(len(ids) + 1, len(order))]).astype(np.int32)
-        lists = lambda values: pa.ListArray.from_arrays(pa.array(borders), pa.array(values))
-        return pa.table({"id": np.concatenate([owners[order[firsts]], ids]),
-                         "n": np.concatenate([np.zeros(len(firsts), np.int64), sizes]),
-                         "grams": lists(grams[order]), "rows": lists(rows.astype(np.int32))})
-
-    columns = ["part", "grams", "owners", "ids", "sizes"]
+        found = dealt_rows(owners[order] % parts, parts, {"grams": _six_bytes(grams[order]), "owners": owners[order], "rows": rows.astype(np.int32)})
+        totals = group.filter(pc.is_valid(group["ids"])).select(["part", "ids", "sizes"])
+        return pa.concat_tables([pa.Table.from_batches([found]), totals], promote_options="default").select(answer)
+
+    def assemble(group: pa.Table) -> pa.Table:
+        ids, place = np.unique(gathered(group, "ids"), return_index=True)
+        grams, owners = _from_six_bytes(gathered(group, "grams", np.uint8)), gathered(group, "owners")
+        order = np.lexsort((grams, owners))
+        again = (grams[order[1:]] == grams[order[:-1]]) & (owners[order[1:]] == owners[order[:-1]])
+        order = order[np.concatenate([np.ones(min(len(order), 1), bool), ~again])]
+        borders = pa.array(np.searchsorted(owners[order], np.append(ids, np.iinfo(np.int64).max)).astype(np.int32))
+        lists = lambda values: pa.ListArray.from_arrays(borders, pa.array(values[order]))
+        return pa.table({"id": ids, "n": gathered(group, "sizes")[place], "grams": lists(grams), "rows": lists(gathered(group, "rows", np.int32))})
+
+    columns, answer = ["part", "grams", "owners", "ids", "sizes"], ["part", "grams", "owners", "rows", "ids", "sizes"]
     dealt = texts.select(F.col("id").cast("long").alias("id"), "text").where("id is not null").mapInArrow(
         deal, "part int, grams binary, owners binary, ids binary, sizes binary")
-    counted = dealt.groupBy("part").applyInArrow(count, "id long, n long, grams array<long>, rows array<int>")
-    return counted.groupBy("id").agg(F.max("n").alias("n"), F.flatten(F.collect_list("grams")).alias("grams"),
-                                     F.flatten(F.collect_list("rows")).alias("rows"))
+    counted = dealt.groupBy("part").applyInArrow(count, "part int, grams binary, owners binary, rows binary, ids binary, sizes binary")
+    return counted.groupBy("part").applyInArrow(assemble, "id long, n long, grams array<long>, rows array<int>")
 
 
 def _needed(n: Column, percent: int) -> Column:
