@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paymatch.llm.storage import read_table, stored
-from paymatch.llm.tokens import WordEncoder, tokenizer_json
+from paymatch.llm.tokens import shared_encoder, tokenizer_json
 
 END = np.array([1], "<u4").tobytes()
 #: Pieces of one length are ranked in groups of about this many.
@@ -39,7 +39,7 @@ def token_pieces(texts: DataFrame, capacity: int = 4096, tokenizer: str | None =
     definition = texts.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = shared_encoder(definition.value)
         for batch in batches:
             first = 0
             sizes = np.cumsum([len(t) if t else 0 for t in _strings(batch["text"])])

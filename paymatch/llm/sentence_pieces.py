@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,12 @@ class PieceTokenizer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(model: bytes) -> PieceTokenizer:
+    """The worker process's tokenizer, which keeps its known words from task to task."""
+    return PieceTokenizer(model)
+
+
 def encode_pieces(texts: DataFrame, model_path: str | None = None, threads: int = 2) -> DataFrame:
     """Encode each whole ``text``: id, n_tokens, ids, ids_crc32, round_trip.
 
@@ -117,7 +124,7 @@ def encode_pieces(texts: DataFrame, model_path: str | None = None, threads: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
-        tokenizer = PieceTokenizer(model.value)
+        tokenizer = shared_tokenizer(model.value)
         for batch in batches:
             strings = [text or "" for text in batch["text"].to_pylist()]
             sizes, first = np.cumsum([len(text) for text in strings]), 0

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept in each of the two generations of the table.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 MARKS = ".,;:!?"
 #: Above this code point letters take the tokenizer's own normaliser.
 PLAIN_LIMIT = "ɐ"
@@ -48,6 +49,8 @@ class WordEncoder:
     def _letters_only(self, word: str) -> bytes:
         """One word of plain letters, past the tokenizer's normaliser and splitter."""
         plain = unicodedata.normalize("NFC", word).lower()
+        if plain != word:
+            return self._lookup(plain)
         seen = plain.encode().decode("latin-1").translate(self.letters)
         return np.array([token.id for token in self.model.tokenize(seen)], "<u4").tobytes()
 
@@ -74,3 +77,9 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.older, self.known = self.known, {}
         return encoded
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> WordEncoder:
+    """The worker process's encoder, which keeps its known words from task to task."""
+    return WordEncoder(definition)
