@@ -4,7 +4,8 @@
     python -m paymatch build  LANDING_ROOT MART_TARGET [--warn-only]
     python -m paymatch check  LANDING_ROOT
     python -m paymatch sample LANDING_ROOT OUT_DIR [-n 2000] [--seed 42]
-    python -m paymatch report NAME LANDING_ROOT
+    python -m paymatch report NAME LANDING_ROOT [--out DIR]
+    python -m paymatch report NAME MART_TARGET --mart [--order-status S] [--recon-status S] [--method M]
 
 On a cluster, submit this file with spark-submit; the cluster supplies the
 master and the shared ``spark.checkpoint.dir``.
@@ -13,17 +14,21 @@ master and the shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import csv
 import sys
 
 from paymatch.plans import quality, reports, sampling
 from paymatch.plans.medallion import medallion_build
 from paymatch.session import build_session
+from paymatch.sources.csv import csv_export
 from paymatch.sources.landing import land_raw_extracts
 
 REPORTS = ("filter_options", "kpi_summary", "status_breakdown", "method_breakdown", "monthly_gap",
            "underpaid_queue", "recon_status_counts", "discount_aware_triage",
            "seller_break_exposure", "monthly_status_trend", "payment_method_mix", "break_aging")
 
+DASHBOARD = REPORTS[:6]
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="paymatch", description=__doc__.splitlines()[0])
@@ -44,7 +49,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--seed", type=int, default=sampling.DEFAULT_SEED)
     p = sub.add_parser("report", help="print one report over the mart")
     p.add_argument("name", choices=REPORTS)
-    p.add_argument("root")
+    p.add_argument("root", help="landing root, or the stored mart with --mart")
+    p.add_argument("--mart", action="store_true", help="read a stored mart; needed for the filters")
+    p.add_argument("--order-status", action="append")
+    p.add_argument("--recon-status", action="append")
+    p.add_argument("--method", action="append")
+    p.add_argument("--out", help="write CSV files to this new folder instead of printing")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -58,13 +68,28 @@ def main(argv: list[str] | None = None) -> int:
         print("published" if result.published else "not published")
         return 0 if result.ok or (args.warn_only and result.published) else 1
     if args.command == "check":
-        results = quality.quality_suite(spark, args.root)
+        suite = quality.quality_suite(spark, args.root)
+        results = spark.createDataFrame(suite.collect(), suite.schema)
         results.show(len(quality.SUITE), truncate=False)
         return 1 if quality.failed_checks(results) else 0
     if args.command == "sample":
-        sampling.coherent_sample(spark, args.root, args.out_dir, args.n, args.seed).show()
+        run_dir = sampling.new_run_dir(args.out_dir)
+        sampling.coherent_sample(spark, args.root, run_dir, args.n, args.seed).show()
+        print(run_dir)
+        return 0
+    if args.mart:
+        if args.name not in DASHBOARD:
+            parser.error(f"{args.name} is built from a landing root, not from a stored mart")
+        chosen = reports.dashboard(spark, args.root, args.order_status, args.recon_status, args.method)
+        report = chosen[args.name]
+    else:
+        report = getattr(reports, args.name)(spark, args.root)
+    if args.out:
+        csv_export(report, args.out)
         return 0
-    getattr(reports, args.name)(spark, args.root).show(50, truncate=False)
+    lines = csv.writer(sys.stdout)
+    lines.writerow(report.columns)
+    lines.writerows(report.toLocalIterator())
     return 0
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymatch.functions.joins import bounded_broadcast
 
 
 def keep_first(df: DataFrame, group_key: str, order_key: str, carried: list[str]) -> DataFrame:
@@ -40,7 +39,7 @@ def lookup_with_fallback(df: DataFrame, lookup: DataFrame, key: str, value: str,
     else the row's own key, else ``default``. Every matching lookup row
     yields a row, so a repeated lookup key repeats its matches.
     """
-    small = bounded_broadcast(lookup.select(F.col(key).alias("__key"), F.col(value).alias("__value")))
+    small = lookup.select(F.col(key).alias("__key"), F.col(value).alias("__value"))
     joined = df.join(small, df[key] == small["__key"], "left")
     return joined.withColumn(out, F.coalesce(F.col("__value"), F.col(key), F.lit(default)))
 

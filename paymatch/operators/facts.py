@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymatch.functions.joins import bounded_broadcast
 from paymatch.functions.money import cents_to_money, to_cents
 
 
@@ -14,16 +13,14 @@ def fact_order_items(items: DataFrame, orders: DataFrame, products: DataFrame,
     """Each staged line with its header, product category and seller state.
 
     Lines and headers both grow with the data and meet in a shuffle join on
-    ``order_id``. Products and sellers are catalogues: they are broadcast
-    when a bounded count proves them small, which also side-steps the
-    seller that holds a large share of all lines; past the bound they are
-    shuffle-joined and adaptive execution splits the hot seller's partition.
+    ``order_id``. Adaptive execution broadcasts the catalogues when their
+    measured size is small, and otherwise splits the partition of a seller
+    that holds a large share of all lines.
     Every match yields a row and lines without a match keep NULLs.
     """
     headers = orders.select(F.col("order_id").alias("__oid"), "order_status", "ordered_at")
-    cats = bounded_broadcast(products.select(F.col("product_id").alias("__pid"), "category"))
-    states = bounded_broadcast(sellers.select(F.col("seller_id").alias("__sid"),
-                                              F.col("state").alias("seller_state")))
+    cats = products.select(F.col("product_id").alias("__pid"), "category")
+    states = sellers.select(F.col("seller_id").alias("__sid"), F.col("state").alias("seller_state"))
     joined = (items
               .join(headers, items["order_id"] == headers["__oid"], "left")
               .join(cats, items["product_id"] == cats["__pid"], "left")

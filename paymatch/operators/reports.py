@@ -150,7 +150,7 @@ def payment_method_mix(payments: DataFrame) -> DataFrame:
         .alias("mean_installments"))
     # Method texts come from the data, so their number has no bound: the
     # share divides by a one-row total rather than a window over all methods.
-    total = F.lit(payments.agg(F.sum(to_cents(F.col("payment_value")))).first()[0])
+    total = per_type.agg(F.sum("cents")).scalar()
     return (per_type.select(
         "method", F.col("rows").cast("long"), F.col("orders").cast("long"),
         cents_to_money(F.col("cents"), WIDE_MONEY).alias("total_paid"),
@@ -204,10 +204,12 @@ def break_aging(mart: DataFrame, now=None) -> DataFrame:
     purchase in the mart, so a rerun on the same data gives the same
     buckets). Rows without a header have no age and fall in ``unknown``.
     """
-    if now is None:
-        now = mart.agg(F.max("ordered_at")).first()[0]
-    open_rows = mart.where(F.col("recon_status") != "reconciled")
-    age = F.datediff(F.to_date(ntz_lit(now)), F.to_date("ordered_at"))
+    daily = mart.groupBy("recon_status", F.to_date("ordered_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.abs(F.col("paid_minus_value"))).alias("abs_gap"),
+        F.min("ordered_at").alias("oldest"))
+    latest = daily.agg(F.max("day")).scalar() if now is None else F.to_date(ntz_lit(now))
+    open_rows = daily.where(F.col("recon_status") != "reconciled").withColumn("latest", latest)
+    age = F.datediff("latest", "day")
     bucket = F.when(age.isNull(), F.lit("unknown"))
     rank = F.when(age.isNull(), F.lit(len(AGE_BUCKETS)))
     for i, (label, _, hi) in enumerate(AGE_BUCKETS):
@@ -216,9 +218,8 @@ def break_aging(mart: DataFrame, now=None) -> DataFrame:
         rank = rank.when(inside, F.lit(i))
     grouped = open_rows.groupBy(F.col("recon_status").alias("status"), bucket.alias("age_bucket"),
                                 rank.alias("__rank")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(F.abs(F.col("paid_minus_value"))).cast(WIDE_MONEY).alias("abs_gap"),
-        F.min("ordered_at").alias("oldest_ordered_at"))
+        F.sum("orders").alias("orders"), F.sum("abs_gap").cast(WIDE_MONEY).alias("abs_gap"),
+        F.min("oldest").alias("oldest_ordered_at"))
     return (grouped.orderBy("status", F.desc("__rank"))
             .select("status", "age_bucket", F.col("orders").cast("long"), "abs_gap",
                     "oldest_ordered_at"))

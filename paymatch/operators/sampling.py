@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymatch.functions.joins import bounded_broadcast
 
 TOP_K_LIMIT = 100_000  # sampled key sets up to this size are broadcast
 CANDIDATE_LIMIT = 1_000_000  # rows a final top-k may draw from
@@ -55,7 +54,9 @@ def sample_orders(orders: DataFrame, n: int = 2000, seed: int = 42,
         bucket = F.shiftright(F.col("__h"), shift)
         hist = pending.groupBy(bucket.alias("b")).count().orderBy("b").collect()
         total = sum(r["count"] for r in hist)
-        if total <= max(limit, need) and shift == 64 - _BUCKET_BITS:
+        if total <= need:  # everything still in question is drawn
+            return orders if kept is None else kept.unionByName(pending).select(*cols)
+        if total <= limit and shift == 64 - _BUCKET_BITS:
             break  # small enough to rank directly
         seen, boundary = 0, None
         for row in hist:
@@ -63,9 +64,6 @@ def sample_orders(orders: DataFrame, n: int = 2000, seed: int = 42,
                 boundary, inside = row["b"], row["count"]
                 break
             seen += row["count"]
-        if boundary is None:  # fewer rows than asked for
-            need = total
-            break
         lower = pending.where(bucket < F.lit(boundary))
         kept = lower if kept is None else kept.unionByName(lower)
         pending = pending.where(bucket == F.lit(boundary))
@@ -97,6 +95,5 @@ def sample_parents(parent: DataFrame, referrer: DataFrame | None, parent_key: st
     if referrer is None:
         return parent
     ref_key = ref_key or parent_key
-    keys = bounded_broadcast(
-        referrer.select(F.col(ref_key).alias("__key")).where(F.col("__key").isNotNull()).distinct())
+    keys = referrer.select(F.col(ref_key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     return parent.join(keys, parent[parent_key] == keys["__key"], "left_semi")

@@ -12,22 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymatch.functions.joins import bounded_broadcast
 from paymatch.operators.reconcile import MART_COLUMNS, order_reconciliation
 from paymatch.sources.store import is_published_batch, read_table, store_table
 
 
-def batch_fingerprint(*parts: DataFrame) -> str:
-    """An order-insensitive content id for a batch of rows."""
-    values = []
-    for df in parts:
-        row = df.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)"))
-                     .alias("h")).first()
-        values.append(f"{row['n']}:{row['h']}")
-    return "batch-" + "-".join(values)
-
-
 def _touching(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.join(keys, df["order_id"].eqNullSafe(keys["__key"]), "left_semi")
 
@@ -38,19 +26,19 @@ def _untouched(df: DataFrame, keys: DataFrame) -> DataFrame:
 
 def merge_mart(spark: SparkSession, target: str, orders: DataFrame, items: DataFrame,
                payments: DataFrame, new_items: DataFrame, new_payments: DataFrame,
-               batch_id: str | None = None) -> DataFrame:
+               batch_id: str) -> DataFrame:
     """Upsert the mart at ``target`` with the orders the new rows touch.
 
     ``items`` and ``payments`` are the full staged tables with the new rows
     already landed; ``new_items`` and ``new_payments`` are the new rows
-    alone. Returns the published mart after the merge.
+    alone. ``batch_id`` names the landing of those rows: a second merge under
+    the same name changes nothing, and two equal batches need two names.
+    Returns the published mart after the merge.
     """
-    batch_id = batch_id or batch_fingerprint(new_items, new_payments)
     if is_published_batch(spark, target, batch_id):
         return read_table(spark, target)
     touched = (new_items.select(F.col("order_id").alias("__key"))
                .unionByName(new_payments.select(F.col("order_id").alias("__key"))).distinct())
-    touched = bounded_broadcast(touched)
     heads = orders.join(touched, orders["order_id"] == touched["__key"], "left_semi")
     fresh = order_reconciliation(heads, _touching(items, touched), _touching(payments, touched))
     kept = _untouched(read_table(spark, target), touched)

@@ -65,11 +65,12 @@ def write_sample(sampled: dict[str, DataFrame], out_dir: str) -> DataFrame:
     are written as concurrent jobs.
     """
     spark = next(iter(sampled.values())).sparkSession
+    target = out_dir.rstrip("/")
 
     def write(name: str, df: DataFrame) -> tuple[str, int]:
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         ordered = df.sortWithinPartitions(*[F.asc_nulls_last(f"`{c}`") for c in df.columns])
-        csv_export(ordered.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}")
+        csv_export(ordered.observe(obs, F.count(F.lit(1)).alias("rows")), f"{target}/{name}.csv")
         return name, int(obs.get["rows"])
 
     counts = run_all([lambda n=name, d=df: write(n, d) for name, df in sampled.items()])
@@ -93,10 +94,18 @@ SAMPLED_TABLES = ("shop_orders", "order_lines", "order_payments", "order_reviews
                   "buyers", "products", "sellers", "category_names")
 
 
+def new_run_dir(out_dir: str) -> str:
+    """A folder of its own for one run, so that a rerun never meets older files."""
+    return f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
 def coherent_sample(spark: SparkSession, root: str, out_dir: str, n: int = DEFAULT_N,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``n`` orders from the tables under ``root``, keep what they
-    reference, write every sampled table as CSV and report ``(table, rows)``."""
+    reference, write every sampled table as CSV and report ``(table, rows)``.
+
+    The files are named as raw extracts, so ``out_dir`` can be landed. It
+    must be new: see ``new_run_dir``."""
     sampled = sample_tables(present_tables(spark, root, SAMPLED_TABLES), n, seed)
     return write_sample(sampled, out_dir)
 

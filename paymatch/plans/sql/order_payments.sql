@@ -1,24 +1,3 @@
--- Payment totals with the dominant method; the NULL order id matches no method.
-WITH totals AS (
-  SELECT order_id,
-         CAST(count(*) AS BIGINT) AS payment_row_count,
-         CAST(count(DISTINCT payment_type) AS BIGINT) AS distinct_payment_types,
-         max(CASE WHEN payment_type = 'voucher' THEN 1 ELSE 0 END) = 1 AS used_voucher,
-         CAST(CAST(sum(CAST(round(payment_value * 100) AS BIGINT)) AS DECIMAL(18,0)) * 0.01
-              AS DECIMAL(18,2)) AS total_paid
-  FROM order_payments
-  GROUP BY order_id
-), per_method AS (
-  SELECT order_id, payment_type,
-         sum(CAST(round(payment_value * 100) AS BIGINT)) AS s
-  FROM order_payments
-  GROUP BY order_id, payment_type
-), ranked AS (
-  SELECT order_id, payment_type,
-         row_number() OVER (PARTITION BY order_id
-                            ORDER BY s DESC NULLS LAST, payment_type ASC NULLS LAST) AS rn
-  FROM per_method
-)
-SELECT t.*, r.payment_type AS dominant_payment_type
-FROM totals AS t
-LEFT JOIN ranked AS r ON t.order_id = r.order_id AND r.rn = 1
+-- needs: totals=payment_totals, tops=dominant_payment_type
+-- Payment totals beside the dominant method; the NULL order id matches no method.
+SELECT * FROM totals LEFT JOIN tops USING (order_id)

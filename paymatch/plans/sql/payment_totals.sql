@@ -1,9 +1,12 @@
--- Per order: rows, distinct non-NULL methods, voucher flag, exact total.
+-- Each order's payments as one list, measured by list functions.
+WITH ledger AS (
+  SELECT order_id, list(payment_type) AS methods, list(round(payment_value * 100)::BIGINT) AS cents
+  FROM order_payments
+  GROUP BY ALL
+)
 SELECT order_id,
-       CAST(count(*) AS BIGINT) AS payment_row_count,
-       CAST(count(DISTINCT payment_type) AS BIGINT) AS distinct_payment_types,
-       max(CASE WHEN payment_type = 'voucher' THEN 1 ELSE 0 END) = 1 AS used_voucher,
-       CAST(CAST(sum(CAST(round(payment_value * 100) AS BIGINT)) AS DECIMAL(18,0)) * 0.01
-            AS DECIMAL(18,2)) AS total_paid
-FROM order_payments
-GROUP BY order_id
+       len(methods)::BIGINT AS payment_row_count,
+       list_unique(methods)::BIGINT AS distinct_payment_types,
+       list_contains(methods, 'voucher') AS used_voucher,
+       (list_sum(cents)::DECIMAL(18,0) * 0.01)::DECIMAL(18,2) AS total_paid
+FROM ledger

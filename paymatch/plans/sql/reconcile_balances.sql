@@ -1,45 +1,16 @@
--- Paid and value sides per order, full outer join, header left join, signed gap.
-WITH lines AS (
-  SELECT order_id,
-         CAST(round(price * 100) AS BIGINT) + CAST(round(freight_value * 100) AS BIGINT) AS v
-  FROM order_lines
-), value_side AS (
-  SELECT order_id, CAST(count(*) AS BIGINT) AS item_count, sum(v) AS value_c
-  FROM lines GROUP BY order_id
-), totals AS (
-  SELECT order_id,
-         CAST(count(*) AS BIGINT) AS payment_row_count,
-         max(CASE WHEN payment_type = 'voucher' THEN 1 ELSE 0 END) = 1 AS used_voucher,
-         sum(CAST(round(payment_value * 100) AS BIGINT)) AS paid_c
-  FROM order_payments GROUP BY order_id
-), per_method AS (
-  SELECT order_id, payment_type, sum(CAST(round(payment_value * 100) AS BIGINT)) AS s
-  FROM order_payments GROUP BY order_id, payment_type
-), ranked AS (
-  SELECT order_id, payment_type,
-         row_number() OVER (PARTITION BY order_id
-                            ORDER BY s DESC NULLS LAST, payment_type ASC NULLS LAST) AS rn
-  FROM per_method
-), paid_side AS (
-  SELECT t.*, r.payment_type AS dominant_payment_type
-  FROM totals AS t LEFT JOIN ranked AS r ON t.order_id = r.order_id AND r.rn = 1
-), joined AS (
-  SELECT coalesce(p.order_id, v.order_id) AS order_id,
-         v.item_count, v.value_c, p.payment_row_count, p.used_voucher, p.paid_c,
-         p.dominant_payment_type
-  FROM paid_side AS p FULL OUTER JOIN value_side AS v ON p.order_id = v.order_id
+-- needs: worth=order_values, paid=order_payments
+-- Both sides stacked by column name, then folded to one row per known order id.
+WITH stacked AS (
+  SELECT order_id, item_count, order_value FROM worth
+  UNION ALL BY NAME
+  SELECT * FROM paid
+), folded AS (
+  SELECT order_id, any_value(COLUMNS(* EXCLUDE order_id)) FROM stacked WHERE order_id IS NOT NULL GROUP BY order_id
+  UNION ALL
+  SELECT * FROM stacked WHERE order_id IS NULL
 )
-SELECT j.order_id,
-       o.order_status,
-       o.order_purchase_timestamp AS ordered_at,
-       strftime(o.order_purchase_timestamp, '%Y-%m') AS order_month,
-       CAST(CAST(j.value_c AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS order_value,
-       j.item_count,
-       CAST(CAST(j.paid_c AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS total_paid,
-       j.payment_row_count,
-       j.used_voucher,
-       j.dominant_payment_type,
-       CAST(CAST(coalesce(j.paid_c, 0) - coalesce(j.value_c, 0) AS DECIMAL(18,0)) * 0.01
-            AS DECIMAL(18,2)) AS paid_minus_value
-FROM joined AS j
-LEFT JOIN shop_orders AS o ON j.order_id = o.order_id
+SELECT f.order_id, h.order_status, h.order_purchase_timestamp AS ordered_at,
+       strftime(h.order_purchase_timestamp, '%Y-%m') AS order_month,
+       f.order_value, f.item_count, f.total_paid, f.payment_row_count, f.used_voucher, f.dominant_payment_type,
+       (ifnull(f.total_paid, 0) - ifnull(f.order_value, 0))::DECIMAL(18,2) AS paid_minus_value
+FROM folded AS f LEFT JOIN shop_orders AS h USING (order_id)

@@ -2,10 +2,8 @@
 
 Views are registered as Spark SQL text over the landed Parquet paths, so
 each read resolves the files afresh: a landed copy replaced in place shows
-in the next query without re-registering. For a copy landed by this
-package (a versioned table) the view reads the version published when it
-was registered; the build registers the views again at every run. Staging views are generated from the
-same column maps as the DataFrame projections; the silver views restate the
+in the next query without re-registering, and so does a new version of a
+stored table. Staging views are generated from the same column maps as the DataFrame projections; the silver views restate the
 rollups in SQL with the same exact-cent arithmetic.
 """
 
@@ -14,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paymatch.operators.staging import STAGING_COLUMNS, staging_sql
-from paymatch.sources.store import current_path
+from paymatch.sources.store import relation_sql
 from paymatch.sources.tables import source_path
 
 _CENTS = "CAST(round({x} * 100) AS BIGINT)"
@@ -71,7 +69,7 @@ SILVER_VIEWS = list(SILVER_SQL)
 def register_layer_views(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     """Register the eight staging and four silver views; return (view, layer)."""
     for model, (source_name, _) in STAGING_COLUMNS.items():
-        relation = f"parquet.`{current_path(spark, source_path(root, source_name))}`"
+        relation = relation_sql(spark, source_path(root, source_name))
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {model} AS {staging_sql(model, relation)}")
     for model, sql in SILVER_SQL.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {model} AS {sql}")

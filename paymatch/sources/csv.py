@@ -12,10 +12,13 @@ turning into NULLs.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymatch.functions.concurrency import run_all
+
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -36,9 +39,24 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "encoding": "UTF-8",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
 
+def _by_header(spark: SparkSession, path: str | list[str], options: dict[str, str]) -> DataFrame:
+    """All files read as text, each by its own header; columns a file lacks are NULL."""
+    names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    files = sorted(r["path"] for r in names.collect() if not r["path"].rsplit("/", 1)[-1].startswith(("_", ".")))
+    if len(files) < 2:
+        return spark.read.options(**options).csv(path)
+    headers = run_all([lambda f=f: tuple(spark.read.options(**options).csv(f).columns) for f in files])
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        groups.setdefault(header, []).append(file)
+    parts = [spark.read.options(**options).csv(own) for header, own in groups.items() if header]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def _strict_cast(text: Column, target: str, name: str) -> Column:
     """Cast text, failing on a value that does not parse, even with ANSI off."""
     typed = text.cast(target)
@@ -55,10 +73,10 @@ def csv_scan_typed(spark: SparkSession, path: str | list[str], timestamp_cols: I
 
     ``null_values`` lists extra texts (such as ``NA``) to read as NULL; by
     default only an empty field is NULL. ``multi_line=False`` lets Spark
-    split large files across tasks; a quoted line break then fails the read
-    as a malformed record instead of splitting a row.
+    split large files across tasks, for tables whose text never holds a line
+    break. Several files may order their columns differently.
     """
-    raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)
+    raw = _by_header(spark, path, {**READ_OPTIONS, "multiLine": str(multi_line).lower()})
     ts = set(timestamp_cols)
     types = types or {}
     nulls = list(null_values)

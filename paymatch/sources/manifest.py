@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StringType, StructField, StructType
-
 TS = "timestamp_ntz"
 
+# File streams skip files dated long before the newest one unless told
+# otherwise; an extract may be delivered late with its old date.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -32,26 +34,22 @@ class SourceTable:
     def types(self) -> dict[str, str]:
         return {c: t for c, t in self.columns if t != TS}
 
-    def text_schema(self) -> StructType:
-        """The known columns, in file order, all read as text."""
-        return StructType([StructField(c, StringType(), True) for c, _ in self.columns])
-
 
 SOURCES: dict[str, SourceTable] = {
     t.name: t for t in [
         SourceTable("buyers", "buyers", (
             ("customer_id", "string"), ("customer_unique_id", "string"),
             ("customer_zip_code_prefix", "string"), ("customer_city", "string"),
-            ("customer_state", "string"))),
+            ("customer_state", "string")), free_text=True),
         SourceTable("sellers", "sellers", (
             ("seller_id", "string"), ("seller_zip_code_prefix", "string"),
-            ("seller_city", "string"), ("seller_state", "string"))),
+            ("seller_city", "string"), ("seller_state", "string")), free_text=True),
         SourceTable("products", "products", (
             ("product_id", "string"), ("product_category_name", "string"),
             ("product_weight_g", "double"), ("product_length_cm", "double"),
-            ("product_height_cm", "double"), ("product_width_cm", "double"))),
+            ("product_height_cm", "double"), ("product_width_cm", "double")), free_text=True),
         SourceTable("category_names", "category_names", (
-            ("product_category_name", "string"), ("product_category_name_english", "string"))),
+            ("product_category_name", "string"), ("product_category_name_english", "string")), free_text=True),
         SourceTable("shop_orders", "shop_orders", (
             ("order_id", "string"), ("customer_id", "string"), ("order_status", "string"),
             ("order_purchase_timestamp", TS), ("order_approved_at", TS),

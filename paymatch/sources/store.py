@@ -3,7 +3,7 @@
 A stored table is a folder holding immutable version folders and a publish
 log::
 
-    <table>/version=<id>/part-*.parquet   one complete copy per write
+    <table>/_versions/version=<id>/part-*.parquet   one complete copy per write
     <table>/_publish_log/part-*.parquet   one row per publish
 
 Writing a new version never touches earlier files; publishing appends one
@@ -36,8 +36,14 @@ def _log_path(table: str) -> str:
     return f"{table.rstrip('/')}/_publish_log"
 
 
+def versions_path(table: str) -> str:
+    """Where all versions lie. Other Parquet readers skip names with an underscore,
+    so reading the table's own folder fails instead of mixing versions."""
+    return f"{table.rstrip('/')}/_versions"
+
+
 def version_path(table: str, version: str) -> str:
-    return f"{table.rstrip('/')}/version={version}"
+    return f"{versions_path(table)}/version={version}"
 
 
 def new_version() -> str:
@@ -73,11 +79,11 @@ def publish(spark: SparkSession, table: str, version: str, batch_id: str | None
 
 
 def published_version(spark: SparkSession, table: str) -> str | None:
-    """Id of the latest published version, or None if nothing was published."""
+    """Id of the version published last, or None if nothing was published."""
     log = _read_log(spark, table)
     if log is None:
         return None
-    return log.agg(F.max("version")).first()[0]
+    return log.agg(F.max_by("version", F.struct("published_at", "version"))).first()[0]
 
 
 def is_published_batch(spark: SparkSession, table: str, batch_id: str) -> bool:
@@ -86,11 +92,12 @@ def is_published_batch(spark: SparkSession, table: str, batch_id: str) -> bool:
     return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def current_path(spark: SparkSession, table: str) -> str:
-    """The folder holding the rows readers should see: the latest published
-    version of a stored table, or the folder itself for plain Parquet."""
-    version = published_version(spark, table)
-    return table if version is None else version_path(table, version)
+def relation_sql(spark: SparkSession, table: str) -> str:
+    """SQL for the rows readers should see, choosing the version at each read."""
+    if published_version(spark, table) is None:
+        return f"parquet.`{table}`"
+    latest = f"SELECT max_by(version, struct(published_at, version)) FROM parquet.`{_log_path(table)}`"
+    return f"(SELECT * FROM parquet.`{versions_path(table)}` WHERE version = ({latest}))"
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:

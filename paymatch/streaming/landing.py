@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paymatch.sources.csv import csv_scan_typed
-from paymatch.sources.manifest import SourceTable
+from paymatch.sources.manifest import ANY_FILE_AGE, SourceTable
 from paymatch.sources.store import append_part, is_published_batch, read_appended
 
 DEFAULT_FILES_PER_BATCH = 1000
@@ -44,6 +44,7 @@ def start_incremental_landing(spark: SparkSession, table: SourceTable, in_dir: s
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.csv")
+             .option("maxFileAge", ANY_FILE_AGE)
              .option("maxFilesPerTrigger", str(max_files_per_trigger))
              .load(in_dir)
              .select("path"))

@@ -10,6 +10,7 @@ from paymatch.sources import csv as C
 from paymatch.sources.landing import NothingLandedError, land_raw_extracts
 from paymatch.sources.manifest import SOURCES, source
 from paymatch.sources.store import read_table
+from paymatch.sources.tables import source_scan
 
 
 def _write(path: str, data: bytes) -> None:
@@ -136,12 +137,19 @@ def test_csv_to_mart_equals_the_mart_of_the_tables(spark, data_dir, scratch):
     assert counts["stg_orders"] == spark.read.parquet(f"{src}/shop_orders.parquet").count()
 
 
-def test_splittable_tables_fail_on_a_quoted_line_break(spark, local_scratch):
+def test_quoted_line_breaks_survive_in_catalogues(spark, local_scratch):
     raw, out = f"{local_scratch}/raw", f"{local_scratch}/out"
-    _write(f"{raw}/sellers.csv", b'seller_id,seller_zip_code_prefix,seller_city,seller_state\n'
-                                 b's1,01000,"sao\npaulo",SP\n')
-    with pytest.raises(Exception):
-        land_raw_extracts(spark, raw, out).collect()
+    _write(f"{raw}/category_names.csv", b'product_category_name,product_category_name_english\n'
+                                        b'moveis,"furniture\nand decor"\n')
+    land_raw_extracts(spark, raw, out).collect()
+    assert [tuple(r) for r in source_scan(spark, out, "category_names").collect()] == [("moveis", "furniture\nand decor")]
+
+
+def test_files_with_different_column_orders_bind_by_header(spark, local_scratch):
+    _write(f"{local_scratch}/p/a.csv", b"order_id,payment_type\no1,boleto\n")
+    _write(f"{local_scratch}/p/b.csv", b"payment_type,order_id\nvoucher,o2\n")
+    rows = C.csv_scan_typed(spark, f"{local_scratch}/p").select("order_id", "payment_type").collect()
+    assert sorted(map(tuple, rows)) == [("o1", "boleto"), ("o2", "voucher")]
 
 
 def test_malformed_number_fails_with_ansi_off(spark, local_scratch):

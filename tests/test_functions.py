@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from paymatch import __main__ as cli
 from paymatch.functions.concurrency import run_all
-from paymatch.functions.joins import bounded_broadcast
 from paymatch.functions.money import cents_to_money, to_cents
 
 
@@ -21,13 +20,6 @@ def test_cents_are_exact(spark):
     assert back[2]["m"] == Decimal("1234567.89") and back[1]["m"] == Decimal("-0.29")
 
 
-def test_broadcast_only_below_the_bound(spark):
-    small, big = spark.range(10), spark.range(1000)
-    plan = lambda df: df._jdf.queryExecution().logical().toString()
-    assert "broadcast" in plan(bounded_broadcast(small, 10)).lower()
-    assert "broadcast" not in plan(bounded_broadcast(big, 10)).lower()
-
-
 def test_concurrent_jobs_keep_order_and_raise():
     assert run_all([lambda i=i: i * i for i in range(5)]) == [0, 1, 4, 9, 16]
 

@@ -65,7 +65,7 @@ def test_coherent_sample_writes_consistent_tables(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     counts = {r["table"]: r["rows"] for r in P.coherent_sample(spark, root, scratch, 300, 5).collect()}
     assert counts["shop_orders"] == 300
-    back = {name: csv_scan_typed(spark, f"{scratch}/{name}", t.timestamp_cols, t.types)
+    back = {name: csv_scan_typed(spark, f"{scratch}/{name}.csv", t.timestamp_cols, t.types)
             for name, t in SOURCES.items()}
     for name, df in back.items():
         assert df.count() == counts[name], name
@@ -86,7 +86,7 @@ def test_coherent_sample_writes_consistent_tables(spark, data_dir, scratch):
     P.coherent_sample(spark, root, again, 300, 5)
     for name in SOURCES:
         t = SOURCES[name]
-        other = csv_scan_typed(spark, f"{again}/{name}", t.timestamp_cols, t.types)
+        other = csv_scan_typed(spark, f"{again}/{name}.csv", t.timestamp_cols, t.types)
         assert other.exceptAll(back[name]).count() == 0 and back[name].exceptAll(other).count() == 0
 
 

@@ -44,3 +44,26 @@ def test_unknown_source_name_is_an_error(spark, data_dir):
 
     with pytest.raises(KeyError):
         source_scan(spark, f"{data_dir}/sf0.001", "no_such_source")
+
+
+def test_other_readers_never_see_a_mix_of_copies(spark, scratch):
+    import pytest
+
+    parquet.parquet_landing(spark.range(3), scratch)
+    parquet.parquet_landing(spark.range(5), scratch)
+    with pytest.raises(Exception):
+        spark.read.parquet(scratch).count()
+
+
+def test_the_last_publish_wins_even_if_its_write_began_first(spark, scratch):
+    early = store.write_version(spark.range(1), scratch)
+    store.store_table(spark.range(2), scratch)
+    store.publish(spark, scratch, early)
+    assert store.read_table(spark, scratch).count() == 1
+
+
+def test_views_follow_a_new_landing(spark, scratch):
+    parquet.parquet_landing(spark.range(3), scratch)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW followed AS SELECT id FROM {store.relation_sql(spark, scratch)}")
+    parquet.parquet_landing(spark.range(5), scratch)
+    assert spark.table("followed").count() == 5

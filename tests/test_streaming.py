@@ -43,10 +43,10 @@ def test_incremental_merge_matches_rebuild(spark, data_dir, scratch):
     pays = staging.stg_order_payments(spark.read.parquet(f"{root}/order_payments.parquet"))
     (i0, i1), (p0, p1) = _parts(items, 2), _parts(pays, 2)
     store.store_table(order_reconciliation(orders, i0, p0), scratch)
-    merged = merge_mart(spark, scratch, orders, items, pays, i1, p1)
+    merged = merge_mart(spark, scratch, orders, items, pays, i1, p1, "b1")
     assert _same(merged, order_reconciliation(orders, items, pays))
     before = store.published_version(spark, scratch)
-    merge_mart(spark, scratch, orders, items, pays, i1, p1)
+    merge_mart(spark, scratch, orders, items, pays, i1, p1, "b1")
     assert store.published_version(spark, scratch) == before
 
 
@@ -158,3 +158,30 @@ def test_incremental_landing_skips_a_replayed_batch(spark, data_dir, scratch, mo
     monkeypatch.setattr(live, "append_part", real_append)
     start_incremental_landing(spark, t, in_dir, out, ckpt).awaitTermination()
     assert _same(landed_rows(spark, t, out), pays)
+
+
+def test_a_file_with_an_old_date_still_lands(spark, local_scratch, scratch):
+    import os
+    import time
+
+    t = source("order_payments")
+    header = ",".join(c for c, _ in t.columns)
+    for name, days in (("new", 0), ("old", 30)):
+        path = f"{local_scratch}/in/{name}.csv"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as file:
+            file.write(f"{header}\n{name},1,boleto,1,10.0\n")
+        os.utime(path, (time.time() - 86400 * days,) * 2)
+        start_incremental_landing(spark, t, f"{local_scratch}/in", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert sorted(r["order_id"] for r in landed_rows(spark, t, f"{scratch}/out").collect()) == ["new", "old"]
+
+
+def test_two_equal_batches_both_count(spark, scratch):
+    orders = spark.createDataFrame([], "order_id string, customer_id string, order_status string, ordered_at timestamp_ntz")
+    items = spark.createDataFrame([("o1", 20.0, 0.0)], "order_id string, price double, freight double")
+    payment = spark.createDataFrame([("o1", "boleto", 10.0, 1)], "order_id string, payment_type string, payment_value double, installments long")
+    none = items.limit(0)
+    store.store_table(order_reconciliation(orders, items, payment.limit(0)), scratch)
+    merge_mart(spark, scratch, orders, items, payment, none, payment, "first")
+    mart = merge_mart(spark, scratch, orders, items, payment.union(payment), none, payment, "second")
+    assert [r["recon_status"] for r in mart.collect()] == ["reconciled"]
