@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymatch.functions.money import WIDE_MONEY, cents_to_money, to_cents
+from paymatch.functions.money import MONEY, WIDE_MONEY, cents_to_money, to_cents
 from paymatch.functions.times import ntz_lit
 
 FACETS = ("order_status", "recon_status", "dominant_payment_type")
@@ -102,6 +102,30 @@ def underpaid_queue(selection: DataFrame) -> DataFrame:
             .orderBy(F.asc("paid_minus_value"), F.asc_nulls_last("order_id")))
 
 
+def dashboard_items(selection: DataFrame) -> DataFrame:
+    """Every dashboard report in one table: per ``report`` and ``item``, its rows
+    and the absolute gap of those that are not reconciled.
+
+    Each row is counted under all its items in one pass. A row of zeros keeps
+    the total there when nothing is selected.
+    """
+    status = F.col("recon_status")
+    items = {
+        "total": F.lit("all"),
+        "recon_status": status,
+        "dominant_payment_type": F.col("dominant_payment_type"),
+        "order_month": F.when(status != "reconciled", F.col("order_month")),
+        "underpaid_order": F.when(status == "underpaid", F.col("order_id")),
+    }
+    named = F.array(*[F.struct(F.lit(report).alias("report"), item.alias("item")) for report, item in items.items()])
+    counted = selection.select(F.inline(named), F.lit(1).cast("long").alias("orders"), _unreconciled_gap().alias("gap"))
+    nothing = selection.sparkSession.range(1).select(
+        F.lit("total").alias("report"), F.lit("all").alias("item"), F.lit(0).cast("long").alias("orders"),
+        F.lit(0).cast(MONEY).alias("gap"))
+    return (counted.where(F.col("item").isNotNull()).unionByName(nothing).groupBy("report", "item")
+            .agg(F.sum("orders").alias("orders"), F.coalesce(F.sum("gap"), F.lit(0)).cast(WIDE_MONEY).alias("abs_gap")))
+
+
 def recon_status_counts(mart: DataFrame) -> DataFrame:
     """Rows per status over the whole mart with each status's share.
 

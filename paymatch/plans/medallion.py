@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType)
 
-from paymatch.operators import reconcile
-from paymatch.plans.quality import SUITE, UPSTREAM, QualityGateError, run_checks
+from paymatch.functions.concurrency import run_all
+from paymatch.operators import quarantine, reconcile, rollups
+from paymatch.plans import models as M
+from paymatch.plans.quality import PAYMENT_TYPES, SUITE, UPSTREAM, QualityGateError, run_checks
 from paymatch.plans.views import BRONZE_VIEWS, SILVER_VIEWS, register_layer_views
-from paymatch.sources.store import publish, version_path, write_version
+from paymatch.sources.store import publish, store_table, version_path, write_version
 
 GOLD = "fct_order_reconciliation"
 
@@ -136,3 +138,31 @@ def medallion_build(spark: SparkSession, root: str, target: str, warn_only: bool
         raise QualityGateError([(o.model, o.column, o.check, o.failures or 0)
                                 for o in result.failed])
     return result
+
+
+def quarantined_build(spark: SparkSession, root: str, target: str, quarantine_dir: str) -> BuildResult:
+    """Build the mart from valid orders only and publish it under strict checks.
+
+    Orders with invalid rows are held back whole. All their headers, lines and
+    payments, and rows without an order id, go to ``<quarantine_dir>/<model>``
+    with the names of the failed checks; every row is either there or in the
+    build, exactly once. The declared checks then run on what was accepted, its
+    rollups and the written mart. If one fails, the mart published before stays.
+    """
+    staged = {"stg_orders": M.stg_orders(spark, root), "stg_order_items": M.stg_order_items(spark, root),
+              "stg_order_payments": M.stg_order_payments(spark, root)}
+    failed = store_table(quarantine.failed_orders(*staged.values(), PAYMENT_TYPES), f"{quarantine_dir}/failed_orders")
+    run_all([lambda n=name, df=df: store_table(quarantine.held_back_rows(df, failed), f"{quarantine_dir}/{n}")
+             for name, df in staged.items()])
+
+    accepted = {name: quarantine.accepted_rows(df, failed) for name, df in staged.items()}
+    version = write_version(reconcile.order_reconciliation(*accepted.values()), target)
+    written = spark.read.parquet(version_path(target, version))
+    checked = {**accepted, "int_order_payments": rollups.order_payments(accepted["stg_order_payments"]),
+               "int_order_values": rollups.order_values(accepted["stg_order_items"]), GOLD: written}
+    result = BuildResult(mart=written, outcomes=_run(checked, list(checked)), version=version)
+    if result.ok:
+        publish(spark, target, version)
+        result.published = True
+    _record(spark, target, result)
+    return result

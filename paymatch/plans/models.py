@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymatch.operators import dimensions, facts, reconcile, rollups, staging
+from paymatch.operators import allocation, dimensions, facts, locations, reconcile, rollups, staging
 from paymatch.sources.tables import source_scan
 
 
@@ -112,6 +112,22 @@ def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
         dim_products(spark, root), stg_sellers(spark, root))
 
 
+def payment_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Each item line with its share of what was paid for its order."""
+    return allocation.payment_allocation(stg_order_items(spark, root), stg_order_payments(spark, root))
+
+
+def stray_payment_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Payments without a known order, with the order that lacks exactly their amount."""
+    return allocation.stray_payment_matches(
+        stg_orders(spark, root), stg_order_items(spark, root), stg_order_payments(spark, root))
+
+
+def customer_location_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's locations with the time they held."""
+    return locations.customer_location_history(stg_customers(spark, root), stg_orders(spark, root))
+
+
 def orders_source(spark: SparkSession, root: str) -> DataFrame:
     """The landed copy of the orders extract, resolved by its source name."""
     return source_scan(spark, root, "shop_orders")

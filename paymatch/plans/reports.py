@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paymatch.operators import explain
 from paymatch.operators import reports as R
 from paymatch.plans.models import (
     order_reconciliation, stg_order_items, stg_order_payments, stg_orders)
 from paymatch.sources.parquet import mart_scan
+from paymatch.sources.store import store_table
 
 
 def _selection(spark: SparkSession, root: str) -> DataFrame:
@@ -107,3 +109,17 @@ def dashboard(spark: SparkSession, mart_target: str, statuses=None, recon_status
         "monthly_gap": R.monthly_gap(selection),
         "underpaid_queue": R.underpaid_queue(selection),
     }
+
+
+def dashboard_refresh(spark: SparkSession, mart_target: str, out_dir: str, statuses=None, recon_statuses=None,
+                      methods=None) -> DataFrame:
+    """Write all dashboard reports of one selection of the stored mart; return their figures.
+
+    ``<out_dir>/reports`` holds the figures per report and item,
+    ``<out_dir>/underpaid_queue`` every underpaid row with all mart columns,
+    largest shortfall first. A refresh replaces both.
+    """
+    selection = R.filter_mart(mart_scan(spark, mart_target), statuses, recon_statuses, methods)
+    queue = selection.where(F.col("recon_status") == "underpaid").orderBy("paid_minus_value", "order_id")
+    store_table(queue, f"{out_dir}/underpaid_queue")
+    return store_table(R.dashboard_items(selection), f"{out_dir}/reports")

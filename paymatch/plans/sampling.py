@@ -11,8 +11,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paymatch.functions.concurrency import run_all
 from paymatch.operators import sampling as S
+from paymatch.plans.medallion import BuildResult, medallion_build
 from paymatch.session import ensure_checkpoint_dir
 from paymatch.sources.csv import csv_export
+from paymatch.sources.landing import land_raw_extracts
 from paymatch.sources.tables import source_scan
 
 DEFAULT_N = 2000
@@ -110,6 +112,20 @@ def coherent_sample(spark: SparkSession, root: str, out_dir: str, n: int = DEFAU
     return write_sample(sampled, out_dir)
 
 
+def sampled_build(spark: SparkSession, root: str, work_dir: str, n: int = DEFAULT_N,
+                  seed: int = DEFAULT_SEED) -> BuildResult:
+    """Run the whole build on a coherent sample, as a quick trial of a change.
+
+    Draws the sample as CSV, lands those files, builds every model from them and
+    reports all checks as warnings. ``work_dir`` may hold earlier runs: each
+    sample gets its own folder, and the landed copies and the mart are replaced.
+    """
+    raw_dir = new_run_dir(f"{work_dir}/raw")
+    coherent_sample(spark, root, raw_dir, n, seed)
+    land_raw_extracts(spark, raw_dir, f"{work_dir}/landing")
+    return medallion_build(spark, f"{work_dir}/landing", f"{work_dir}/mart", warn_only=True)
+
+
 def sample_orders(spark: SparkSession, root: str, n: int = DEFAULT_N,
                   seed: int = DEFAULT_SEED) -> DataFrame:
     """``min(n, rows)`` order headers drawn with ``seed``."""

@@ -29,6 +29,9 @@ CASES = {
     "reconcile_balances": models.reconcile_balances,
     "order_reconciliation": models.order_reconciliation,
     "fact_order_items": models.fact_order_items,
+    "payment_allocation": models.payment_allocation,
+    "stray_payment_matches": models.stray_payment_matches,
+    "customer_location_history": models.customer_location_history,
     "orders_source": models.orders_source,
     "check_not_null": checks.check_not_null,
     "check_unique": checks.check_unique,
