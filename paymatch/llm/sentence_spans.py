@@ -58,12 +58,14 @@ def sentence_runs(texts: DataFrame, sentences: int = 2, words: int = 15) -> Data
 def repeated_spans(texts: DataFrame, sentences: int = 2, words: int = 15) -> DataFrame:
     """``id`` and ``spans`` (merged, in order) of the passages to remove; texts without any are left out."""
     runs = stored(sentence_runs(texts, sentences, words), "sentence-runs")
-    often = runs.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1").select("run")
+    # Stored before the join, so that adaptive execution can split the rows of a very common run.
+    often = stored(runs.groupBy("run").agg(F.count("*").alias("rows"), F.min("id").alias("first_id"))
+                   .where("rows > 1").drop("rows"), "common-runs")
     places = stored(runs.join(often, "run"), "repeated-runs")
-    first = places.groupBy("run").agg(F.min("id").alias("first_id"))
-    marked = places.join(first, "run")
-    start = marked.where("id = first_id").groupBy("run").agg(F.min("start").alias("first_start"))
-    later = marked.join(start, "run").where("id <> first_id or start <> first_start").select("id", "start", "stop").distinct()
+    in_first = places.where("id = first_id")
+    start = in_first.groupBy("run").agg(F.min("start").alias("first_start"))
+    again = in_first.join(start, "run").where("start <> first_start")
+    later = places.where("id <> first_id").unionByName(again.drop("first_start")).select("id", "start", "stop").distinct()
     in_text = Window.partitionBy("id").orderBy("start", "stop")
     reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     islands = later.withColumn("fresh", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
