@@ -93,8 +93,9 @@ def _runs_to_settle(texts: DataFrame, length: int, parts: int) -> DataFrame:
                                       "run": _packed(start - block.offsets[owner], count)})
 
     def settle(group: pa.Table) -> pa.Table:
-        piece, whole = gathered(group, "piece"), gathered(group, "whole")
-        order = np.lexsort((whole, piece))
+        piece, whole, ids = gathered(group, "piece"), gathered(group, "whole"), gathered(group, "id")
+        # The smallest id stands for equal runs: it is never a later copy of a text, and those are left out below.
+        order = np.lexsort((ids, whole, piece))
         new_piece = np.concatenate([[True], piece[order[1:]] != piece[order[:-1]]])
         new_whole = np.concatenate([[True], whole[order[1:]] != whole[order[:-1]]]) | new_piece
         texts_of_piece = np.bincount(np.cumsum(new_piece) - 1, new_whole)[np.cumsum(new_piece) - 1]
@@ -102,7 +103,7 @@ def _runs_to_settle(texts: DataFrame, length: int, parts: int) -> DataFrame:
         sort[order] = new_whole & (texts_of_piece > 1)
         known = repeated(whole)
         told = sort | known
-        return pa.table({"id": gathered(group, "id")[told], "run": (gathered(group, "run") + 2 * known + sort)[told]})
+        return pa.table({"id": ids[told], "run": (gathered(group, "run") + 2 * known + sort)[told]})
 
     dealt = texts.mapInArrow(deal, "part int, piece binary, whole binary, id binary, run binary")
     return dealt.groupBy("part").applyInArrow(settle, "id long, run long").groupBy("id").agg(F.sort_array(F.collect_list("run")).alias("runs"))

@@ -55,8 +55,7 @@ def test_similar_groups_match_all_pairs(texts):
     assert len(links) > 3 and got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
-def test_removed_repeats_match_every_window(texts):
-    data = {i: (t or "").encode() for i, t in corpus().items()}
+def assert_repeats_removed(texts, data: dict[int, bytes]) -> None:
     seen: dict[bytes, int] = {}
     for text in data.values():
         for p in range(len(text) - 199):
@@ -72,6 +71,21 @@ def test_removed_repeats_match_every_window(texts):
         assert (text if row["kept"] is None else bytes(row["kept"])) == left
 
 
+def test_removed_repeats_match_every_window(texts):
+    assert_repeats_removed(texts, {i: (t or "").encode() for i, t in corpus().items()})
+
+
+def test_repeats_shared_with_exact_copies_are_removed(spark):
+    draw = random.Random(8)
+    rows = []
+    for first in range(0, 40, 4):  # made up: a text, two exact copies and an edited one
+        words = [f"w{draw.randrange(10**6)}" for _ in range(120)]
+        rows += [(first + i, " ".join(words)) for i in (1, 2, 3)] + [(first, " ".join([*words[:60], "changed", *words[61:]]))]
+    # The last copies come first, so that they are the first to be seen.
+    table = spark.createDataFrame(sorted(rows, reverse=True), "id long, text string").coalesce(1)
+    assert_repeats_removed(table, {i: t.encode() for i, t in rows})
+
+
 def test_statistics_and_verdicts(spark, texts):
     rows = {r["id"]: r for r in quality.text_statistics(texts).collect()}
     for i, text in corpus().items():
