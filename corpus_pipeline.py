@@ -28,16 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and those without an id."""
-    groups = similar_groups(docs.select(F.col("doc_id").alias("id"), "text"))
-    others = groups.where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = _distinct_rows(docs)
+    groups = similar_groups(rows.select(F.col("row_id").alias("id"), "text"))
+    others = groups.where("id <> component_id").select(F.col("id").alias("row_id"))
+    return rows.join(others, "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that documents share out of their texts."""
-    cut = remove_repeats(docs.select(F.col("doc_id").alias("id"), "text")).where("n_removed > 0")
-    shorter = cut.select(F.col("id").alias("doc_id"), F.col("kept_text"))
-    return _with_text(docs.join(shorter, "doc_id", "left"), docs, F.coalesce("kept_text", "text"))
+    rows = _distinct_rows(docs)
+    cut = remove_repeats(rows.select(F.col("row_id").alias("id"), "text")).where("n_removed > 0")
+    shorter = cut.select(F.col("id").alias("row_id"), F.col("kept_text"))
+    return _with_text(rows.join(shorter, "row_id", "left"), docs, F.coalesce("kept_text", "text"))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +52,24 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs)
 
 
+def _distinct_rows(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id`` and text, with a ``row_id`` of its own.
+
+    That is the ``doc_id``, or a hash where different texts have the same one.
+    Rows without a ``doc_id`` all stay and have no ``row_id``.
+    """
+    again = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+                   .where("rows > 1").select("doc_id"), "repeated-ids")
+    if again.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    texts = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    several = texts.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1").select("doc_id", F.lit(True).alias("shared"))
+    named = texts.join(several, "doc_id", "left").withColumn(
+        "row_id", F.when(F.col("shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))).drop("shared")
+    once = docs.join(again, "doc_id", "left_anti").withColumn("row_id", F.col("doc_id"))
+    return once.unionByName(named)
+
+
 def _with_text(changed: DataFrame, docs: DataFrame, text) -> DataFrame:
     """The columns of ``docs`` with a new text and its length."""
     new = {"text": text, "n_chars": F.when(text.isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long"))}
