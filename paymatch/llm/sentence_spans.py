@@ -1,8 +1,9 @@
 """Find passages that repeat across documents as runs of whole sentences.
 
-Every sentence starts a run: the shortest one of at least two sentences and
-fifteen words. Runs are hashed and joined over the whole corpus. The first place
-of a repeated run stays, and its sentences are removed everywhere else.
+Every sentence starts a run and ends one: the shortest of at least two sentences
+and fifteen words. So runs reach both ends of any repeated passage of that size.
+Runs are hashed and joined over the whole corpus. The first place of a repeated
+run stays, and its sentences are removed everywhere else.
 """
 
 from __future__ import annotations
@@ -40,10 +41,14 @@ def sentence_runs(texts: DataFrame, sentences: int = 2, words: int = 15) -> Data
                 closes = np.flatnonzero(last) + 1
                 opens = np.concatenate([[0], closes[:-1]])
                 reach = np.maximum(np.arange(len(opens)) + sentences - 1, np.searchsorted(closes, opens + words))
+                order = np.arange(len(opens))
+                back = np.minimum(order - sentences + 1, np.searchsorted(opens, closes - words, side="right") - 1)
                 owner = np.searchsorted(found.first, opens, side="right") - 1
-                whole = reach < len(closes)
-                whole[whole] = closes[reach[whole]] <= found.first[owner[whole] + 1]
-                a, b, owner = opens[whole], closes[reach[whole]], owner[whole]
+                begin, end = np.concatenate([order, back]), np.concatenate([reach, order])
+                inside = (begin >= 0) & (end < len(closes))
+                begin, end = begin[inside], end[inside]
+                begin, end = np.divmod(np.unique((begin * len(opens) + end)[owner[begin] == owner[end]]), len(opens))
+                a, b, owner = opens[begin], closes[end], owner[begin]
                 characters = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
                 before = characters[block.offsets[owner]]
                 yield pa.RecordBatch.from_arrays(

@@ -184,6 +184,15 @@ def test_repeated_sentences_stay_in_their_first_place(spark):
     assert dict(map(tuple, rows)) == {1: f"Start here now. {passage} More.", 2: "Élan.  Other words.", 3: None, 4: "Short. Short."}
 
 
+def test_repeated_passages_are_removed_up_to_short_last_sentences(spark):
+    passage = ("The old lamp stood on the wide table by the door of the house. "
+               "Nobody had moved it. Then it fell down again.")
+    table = spark.createDataFrame([(1, f"{passage} Here the first text goes on with many other words."),
+                                   (2, f"Before. {passage} There the second one ends in quite another way."), (3, passage)], "id long, text string")
+    spans = {r["id"]: [tuple(s) for s in r["spans"]] for r in sentence_spans.repeated_spans(table).collect()}
+    assert spans == {2: [(8, 8 + len(passage))], 3: [(0, len(passage))]}
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(1)
     base = draw.standard_normal((40, 64))
