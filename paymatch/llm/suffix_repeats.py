@@ -1,20 +1,15 @@
 """Remove byte strings of a given length that occur more than once in a corpus.
 
-Equal strings are neighbours in a sorted list of suffixes. The list is built with
-a difference cover: of every three positions two are sampled and sorted by the
-names of three pieces that follow them, and the names are made by recursion, each
-level joining three names of the one before. Any two positions, moved on by the
-same 0, 1 or 2 bytes, are both sampled. So the suffixes that were not sampled are
-merged in by the bytes before a sampled one and its name. Neighbours with equal
-prefixes mark repeated strings. Names are hashes, which order suffixes the same
-on every machine without being sent back to the texts.
-
-Most strings are settled before the sort. Two equal strings share the piece of 64
+Strings of that length are matched by hash; no order of suffixes is built. Each
+string gets two of three kinds of key, by its position modulo 3, so that any two
+strings have one kind in common. Equal keys mark repeated strings.
+
+Most strings are settled before that. Two equal strings share the piece of 64
 bytes with the smallest hash in them, so a string whose piece occurs once is unique.
 Neighbouring strings with the same piece form a run. Where the whole text of a run
-occurs again, all its strings repeat, and one such run stands for the others in the
-sort. Left to sort are runs that share a piece but not their whole text, which is
-where repeated passages begin, end or differ.
+occurs again, all its strings repeat, and one such run stands for the others when
+keys are compared. Left to compare are runs that share a piece but not their whole
+text, which is where repeated passages begin, end or differ.
 """
 
 from __future__ import annotations
@@ -134,11 +129,11 @@ def _blocks_of(lot: pa.Table) -> Iterator[tuple]:
 
 
 def _prefixes(data: np.ndarray, turn: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort keys of the strings at ``places``, and the place of each key.
+    """Hash keys of the strings at ``places``, and the place of each key.
 
-    ``turn`` is each place's position modulo 3 in its text. Sampled suffixes
-    (1 and 2) have a key by their own name; 0 and 1 one by the next byte's; 0 and
-    2 one by that after. Every pair of positions has one kind in common.
+    ``turn`` is each place's position modulo 3 in its text. Places with 1 and 2
+    have a key by their own name; 0 and 1 one by the next byte's; 0 and 2 one by
+    that after. Every pair of positions has one kind in common.
     """
     inner, depth = length - 2, 1
     names = data.astype(np.uint64) + np.uint64(1)
