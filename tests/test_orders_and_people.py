@@ -110,3 +110,11 @@ def test_an_empty_selection_still_has_a_total(spark, data_dir, scratch):
     reports.dashboard_refresh(spark, f"{scratch}/mart", f"{scratch}/out")
     queue = read_table(spark, f"{scratch}/out/underpaid_queue")
     assert queue.count() > 0 and "item_count" in queue.columns
+
+
+def test_a_dashboard_of_one_status_counts_only_its_orders(spark, data_dir, scratch):
+    mart = store_table(models.order_reconciliation(spark, f"{data_dir}/sf0.001"), f"{scratch}/mart")
+    figures = reports.dashboard_refresh(spark, f"{scratch}/mart", f"{scratch}/out", statuses=["delivered"])
+    paid = mart.where("dominant_payment_type IS NOT NULL AND order_status IS NOT NULL")
+    delivered = paid.where("order_status = 'delivered'").count()
+    assert figures.where("report = 'total'").first()["orders"] == delivered < paid.count()
