@@ -37,17 +37,17 @@ def list_rows(column: pa.ChunkedArray) -> list[np.ndarray]:
     return rows
 
 
-def dealt_rows(part: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+def dealt_rows(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Values grouped by ``part``: one row for each part, holding its values as bytes.
 
     Packed this way, values cost Spark's shuffle no more than their own size.
     """
     order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    full = np.flatnonzero(np.diff(cuts))
+    full, first = np.unique(part[order], return_index=True)
+    cuts = np.append(first, len(part))
     packed = {name: values[order] for name, values in columns.items()}
     return pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()), *(pa.array([v[cuts[p]:cuts[p + 1]].tobytes() for p in full], pa.binary()) for v in packed.values())],
+        [pa.array(full, pa.int32()), *(pa.array([v[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for v in packed.values())],
         ["part", *columns])
 
 

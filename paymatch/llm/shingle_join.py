@@ -68,9 +68,9 @@ def _shared_grams(texts: DataFrame, size: int) -> DataFrame:
             for first, sets in gram_sets(batch["text"], size):
                 own, sizes = ids[first:first + len(sets)], np.array([len(s) for s in sets], np.int64)
                 grams = np.concatenate(sets) >> np.uint64(64 - GRAM_BITS)
-                spread = dealt_rows((grams % np.uint64(parts)).astype(np.int64), parts,
+                spread = dealt_rows((grams % np.uint64(parts)).astype(np.int64),
                                     {"grams": _six_bytes(grams), "owners": np.repeat(own, sizes)})
-                totals = dealt_rows(own % parts, parts, {"ids": own, "sizes": sizes})
+                totals = dealt_rows(own % parts, {"ids": own, "sizes": sizes})
                 for rows in (spread, totals):
                     yield pa.RecordBatch.from_arrays(
                         [rows[c] if c in rows.schema.names else pa.nulls(rows.num_rows, pa.binary()) for c in columns], columns)
@@ -82,7 +82,7 @@ def _shared_grams(texts: DataFrame, size: int) -> DataFrame:
         rows = np.diff(np.append(begins, len(grams)))
         rows = np.repeat(rows, rows)
         order, rows = order[rows > 1], rows[rows > 1]
-        found = dealt_rows(owners[order] % parts, parts, {"grams": _six_bytes(grams[order]), "owners": owners[order], "rows": rows.astype(np.int32)})
+        found = dealt_rows(owners[order] % parts, {"grams": _six_bytes(grams[order]), "owners": owners[order], "rows": rows.astype(np.int32)})
         totals = group.filter(pc.is_valid(group["ids"])).select(["part", "ids", "sizes"])
         return pa.concat_tables([pa.Table.from_batches([found]), totals], promote_options="default").select(answer)
 

@@ -83,7 +83,7 @@ def _runs_to_settle(texts: DataFrame, length: int, parts: int) -> DataFrame:
             for block in text_blocks(batch["text"]):
                 for start, count, piece, whole in _string_runs(block.data, block.offsets, length):
                     owner = np.searchsorted(block.offsets, start, side="right") - 1
-                    yield dealt_rows((piece % np.uint64(parts)).astype(np.int64), parts,
+                    yield dealt_rows((piece % np.uint64(parts)).astype(np.int64),
                                      {"piece": piece, "whole": whole, "id": ids[block.first + owner],
                                       "run": _packed(start - block.offsets[owner], count)})
 
@@ -186,7 +186,7 @@ def remove_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
 
     def deal(lot: pa.Table) -> pa.Table:
         keys = np.concatenate([np.zeros(0, np.uint64), *(found[2] for found in _keys_of(lot, length))])
-        rows = pa.Table.from_batches([dealt_rows((keys % np.uint64(parts)).astype(np.int64), parts, {"keys": keys})])
+        rows = pa.Table.from_batches([dealt_rows((keys % np.uint64(parts)).astype(np.int64), {"keys": keys})])
         return rows.append_column("lot", pa.array(np.full(rows.num_rows, lot["lot"][0].as_py(), np.int32)))
 
     def compare(group: pa.Table) -> pa.Table:
