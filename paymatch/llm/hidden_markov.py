@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from paymatch.llm.key_totals import BLOCK_TEXT, block_numbers, packed, unpacked, with_totals
 from paymatch.llm.storage import read_table, stored
-from paymatch.llm.words import LOWER, mix, prefix_hashes, span_hashes, text_blocks, words_of
+from paymatch.llm.words import LOWER, mix, text_blocks, words_of
 
 STATES = 8
 #: Word classes; the first is the end of a text.
@@ -192,10 +192,9 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"], BLOCK_TEXT):
             words = words_of(block)
-            sums = prefix_hashes(LOWER[block.data])
-            longer = words.ends - words.starts > OWN_CLASS_BYTES
-            told = span_hashes(sums, np.where(longer, words.ends - ENDING_BYTES, words.starts), words.ends)
-            kinds = (mix(told + longer.astype(np.uint64)) % np.uint64(CLASSES - 1) + np.uint64(1)).astype(np.uint16)
+            ending = sum(LOWER[block.data[words.ends - i]].astype(np.uint64) << np.uint64(8 * i) for i in range(1, ENDING_BYTES + 1))
+            told = np.where(words.ends - words.starts > OWN_CLASS_BYTES, ending, words.hashes)
+            kinds = (mix(told) % np.uint64(CLASSES - 1) + np.uint64(1)).astype(np.uint16)
             lengths = np.diff(words.first) + 1
             codes, keys = pd.factorize(np.insert(words.hashes, words.first[1:], _END).view(np.int64))
             classes = np.zeros(len(keys), np.uint16)

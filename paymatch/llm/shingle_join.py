@@ -36,6 +36,8 @@ from paymatch.llm.words import gram_hashes, text_blocks, words_of
 LARGEST_SMALL_SET = 50
 #: Bits kept of an n-gram's hash. Two documents must agree by chance in it to look more alike.
 GRAM_BITS = 48
+#: N-grams of so much text are counted together.
+PART_TEXT = 4 << 20
 #: Comparisons of one task cover sets of about this many n-grams together.
 TASK_GRAMS = 4_000_000
 
@@ -60,7 +62,7 @@ def _from_six_bytes(packed: np.ndarray) -> np.ndarray:
 
 def _shared_grams(texts: DataFrame, size: int) -> DataFrame:
     """Per id the size of its set and those n-grams that other rows have too, with their row counts."""
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_TEXT + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

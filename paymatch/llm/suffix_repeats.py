@@ -29,6 +29,8 @@ PIECE = 64
 #: Low bits of a piece's sort key hold its position; longer texts are scanned in stretches.
 POSITION_BITS = 26
 STRETCH = 1 << 24
+#: Keys of so much text are compared together.
+PART_TEXT = 8 << 20
 #: Strings that one task names and marks at a time.
 LOT_STRINGS = 2_000_000
 #: Ids sent to every task to pick out texts; more of them are joined by a shuffle.
@@ -171,10 +173,9 @@ def remove_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
     """
     if not PIECE < length < PIECE + 256:
         raise ValueError(f"length must lie between {PIECE} and {PIECE + 256}")
-    spark = texts.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.select(F.col("id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")).where("id is not null")
     heads = stored(texts.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "text-heads")
+    parts = (heads.agg(F.sum("n_bytes")).first()[0] or 0) // PART_TEXT + 1
     equal = heads.where(F.col("n_bytes") >= length).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
     copies = stored(heads.join(equal, "digest").select("id", "first"), "equal-texts")
     runs = stored(_runs_to_settle(texts, length, parts).join(copies.where("id <> first"), "id", "left_anti"), "possible-repeats")

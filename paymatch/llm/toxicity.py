@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,9 +131,9 @@ def grade_texts(texts: DataFrame, model: SeverityModel, text: str = "text") -> D
 
     A null or empty text has only the base risk and is harmless.
     """
-    @F.pandas_udf("double")
-    def score(column):
-        return pd.Series(model.scores(pa.Array.from_pandas(column, type=pa.string())))
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        return pa.array(model.scores(column))
 
     borders = [float(t) for t in model.thresholds]
     value = F.col("score_of_terms")
