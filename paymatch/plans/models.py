@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymatch.operators import allocation, dimensions, facts, locations, reconcile, rollups, staging
+from paymatch.operators import allocation, asof, cities, dimensions, facts, locations, reconcile, rollups, staging
 from paymatch.sources.tables import source_scan
 
 
@@ -128,6 +128,20 @@ def customer_location_history(spark: SparkSession, root: str) -> DataFrame:
     return locations.customer_location_history(stg_customers(spark, root), stg_orders(spark, root))
 
 
+def location_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each order of a known person with the location that was valid when it was placed."""
+    people = stg_customers(spark, root).select("customer_id", "customer_unique_id").distinct()
+    placed = stg_orders(spark, root).select("order_id", "customer_id", "ordered_at").join(people, "customer_id")
+    history = customer_location_history(spark, root).drop("valid_to", "is_current")
+    return asof.valid_at(placed.select("order_id", "customer_unique_id", "ordered_at"), history, "customer_unique_id", "ordered_at", "valid_from")
+
+
+def city_standard_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each city name of buyers and sellers with its standard spelling."""
+    buyers = stg_customers(spark, root).distinct().select("state", "city")
+    return cities.city_standard_names(buyers.unionByName(stg_sellers(spark, root).select("state", "city")))
+
+
 def orders_source(spark: SparkSession, root: str) -> DataFrame:
     """The landed copy of the orders extract, resolved by its source name."""
     return source_scan(spark, root, "shop_orders")

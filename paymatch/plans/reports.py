@@ -11,10 +11,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymatch.operators import explain
+from paymatch.operators import drivers, explain, shifts
 from paymatch.operators import reports as R
 from paymatch.plans.models import (
-    order_reconciliation, stg_order_items, stg_order_payments, stg_orders)
+    dim_products, dominant_payment_type, order_reconciliation, payment_allocation, stg_customers, stg_order_items,
+    stg_order_payments, stg_orders, stg_sellers)
 from paymatch.sources.parquet import mart_scan
 from paymatch.sources.store import store_table
 
@@ -89,6 +90,19 @@ def break_aging(spark: SparkSession, root: str) -> DataFrame:
     return R.break_aging(order_reconciliation(spark, root))
 
 
+def break_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of category, states and payment method whose break rate stands out."""
+    attributes = drivers.order_attributes(
+        stg_orders(spark, root), stg_order_items(spark, root), dominant_payment_type(spark, root),
+        stg_customers(spark, root), dim_products(spark, root), stg_sellers(spark, root))
+    return drivers.break_drivers(attributes, order_reconciliation(spark, root))
+
+
+def seller_gap_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller, the month in which the gap between payments and line values changed its level."""
+    return shifts.seller_gap_shifts(payment_allocation(spark, root), stg_orders(spark, root))
+
+
 def dashboard(spark: SparkSession, mart_target: str, statuses=None, recon_statuses=None,
               methods=None) -> dict[str, DataFrame]:
     """Every report of one selection, reading the stored mart once.

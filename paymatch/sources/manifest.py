@@ -69,16 +69,19 @@ SOURCES: dict[str, SourceTable] = {
     ]
 }
 
-# Tables landed when present but read by no model; their columns are kept
-# as text, and as their content is unknown they are parsed multi-line.
+# Tables landed when present; the reconciliation models do without them. Where
+# no columns are known they are kept as text and parsed multi-line.
 OPTIONAL_SOURCES: dict[str, SourceTable] = {
+    "receipts": SourceTable("receipts", "receipts", (
+        ("receipt_id", "bigint"), ("received_at", TS), ("reference", "string"), ("amount", "double")), free_text=True),
     "geolocation": SourceTable("geolocation", "geolocation", free_text=True),
 }
 
 
 def source(name: str) -> SourceTable:
     """Look up a manifest entry; an unknown name is an error."""
+    known = {**SOURCES, **OPTIONAL_SOURCES}
     try:
-        return SOURCES[name]
+        return known[name]
     except KeyError:
-        raise KeyError(f"unknown source {name!r}; known: {sorted(SOURCES)}") from None
+        raise KeyError(f"unknown source {name!r}; known: {sorted(known)}") from None

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("shop_orders", "order_lines", "order_payments", "order_reviews", "buyers",
-          "products", "sellers", "category_names")
+          "products", "sellers", "category_names", "receipts")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from paymatch.plans import checks, models, quality, reports, views
+from paymatch.plans import checks, models, quality, receipts, reports, views
 from paymatch.plans.specs import spec_sql
 from tests.compare import duck, multiset_diff, rows_of_duck, rows_of_spark
 
@@ -32,6 +32,11 @@ CASES = {
     "payment_allocation": models.payment_allocation,
     "stray_payment_matches": models.stray_payment_matches,
     "customer_location_history": models.customer_location_history,
+    "location_at_purchase": models.location_at_purchase,
+    "city_standard_names": models.city_standard_names,
+    "receivables_by_month": receipts.receivables_by_month,
+    "break_drivers": reports.break_drivers,
+    "seller_gap_shifts": reports.seller_gap_shifts,
     "orders_source": models.orders_source,
     "check_not_null": checks.check_not_null,
     "check_unique": checks.check_unique,
