@@ -33,3 +33,13 @@ def cents_to_money(cents: Column, money_type: DecimalType = MONEY) -> Column:
 def money_to_cents(amount: Column) -> Column:
     """A two-place decimal (or double) amount as whole cents."""
     return F.round(amount * 100).cast("long")
+
+
+def cents_sql(amount: str) -> str:
+    """``to_cents`` as SQL text."""
+    return f"CAST(round({amount} * 100) AS BIGINT)"
+
+
+def money_sql(cents: str) -> str:
+    """``cents_to_money`` as SQL text."""
+    return f"CAST(CAST({cents} AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))"

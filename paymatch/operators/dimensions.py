@@ -5,22 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LOCATION = ("zip_code_prefix", "city", "state")
 
+#: The record with the smallest ``customer_id`` (NULL last), taken whole. A minimum
+#: is combined map-side, so a person with a third of all records never collects on
+#: one task as in a ranking window.
+FIRST_RECORD = ("min(named_struct('no_id', customer_id IS NULL, 'id', customer_id, "
+                + ", ".join(f"'{c}', {c}" for c in LOCATION) + "))")
 
-def keep_first(df: DataFrame, group_key: str, order_key: str, carried: list[str]) -> DataFrame:
-    """One row per ``group_key``: the ``carried`` values of the row with the
-    smallest ``order_key`` (NULL last), taken whole from that one row.
+#: The category's English name, else the original one, else 'unknown'.
+CATEGORY = "coalesce(category_name_en, category_name_pt, 'unknown')"
 
-    Written as ``min`` of a struct rather than a ranking window, so it is
-    combined map-side: a group holding a third of all rows never collects on
-    one task.
-    """
-    pick = F.min(F.struct(
-        F.col(order_key).isNull().alias("__null_order"),
-        F.col(order_key).alias("__order"),
-        *[F.col(c) for c in carried]))
-    return (df.groupBy(group_key).agg(pick.alias("__pick"))
-            .select(group_key, *[F.col("__pick").getField(c).alias(c) for c in carried]))
+PRODUCT_COLUMNS = ("product_id", f"{CATEGORY} AS category", "weight_g", "length_cm", "height_cm", "width_cm")
+
+
+def dim_customers_sql(customers: str) -> str:
+    """``dim_customers`` of the named relation as a query."""
+    first = f"SELECT customer_unique_id, {FIRST_RECORD} AS first FROM {customers} GROUP BY customer_unique_id"
+    return f"SELECT customer_unique_id, {', '.join(f'first.{c}' for c in LOCATION)} FROM ({first})"
+
+
+def dim_products_sql(products: str, translation: str) -> str:
+    """``dim_products`` of the named relations as a query."""
+    return f"SELECT {', '.join(PRODUCT_COLUMNS)} FROM {products} LEFT JOIN {translation} USING (category_name_pt)"
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:
@@ -29,26 +36,16 @@ def dim_customers(customers: DataFrame) -> DataFrame:
     The location comes whole from the record with the smallest
     ``customer_id``; it is not the most recent record.
     """
-    return keep_first(customers, "customer_unique_id", "customer_id",
-                      ["zip_code_prefix", "city", "state"])
-
-
-def lookup_with_fallback(df: DataFrame, lookup: DataFrame, key: str, value: str,
-                         out: str, default: str) -> DataFrame:
-    """Left-join a small lookup on ``key``; ``out`` is the looked-up value,
-    else the row's own key, else ``default``. Every matching lookup row
-    yields a row, so a repeated lookup key repeats its matches.
-    """
-    small = lookup.select(F.col(key).alias("__key"), F.col(value).alias("__value"))
-    joined = df.join(small, df[key] == small["__key"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("__value"), F.col(key), F.lit(default)))
+    first = customers.groupBy("customer_unique_id").agg(F.expr(FIRST_RECORD).alias("first"))
+    return first.select("customer_unique_id", *[F.col("first")[c].alias(c) for c in LOCATION])
 
 
 def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Products with the English category name, the original name, or 'unknown'."""
-    joined = lookup_with_fallback(products, translation, "category_name_pt", "category_name_en",
-                                  "category", "unknown")
-    return joined.select("product_id", "category", "weight_g", "length_cm", "height_cm", "width_cm")
+    """Products with the English category name, the original name, or 'unknown'.
+
+    Every matching translation yields a row, so a repeated one repeats its products.
+    """
+    return products.join(translation, "category_name_pt", "left").selectExpr(*PRODUCT_COLUMNS)
 
 
 def dim_date(df: DataFrame, ts_col: str) -> DataFrame:

@@ -11,56 +11,115 @@ payments never multiply item lines:
 Summing facts per order gives every rollup. All aggregates are algebraic
 (sum, count, min of a struct), so Spark combines them map-side before the
 shuffle and a hot order key never lands whole on one task.
+
+Each rule is stated once, as the SQL text of a column. The DataFrame operators
+select these texts, and the named views are made of the same ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymatch.functions.money import cents_to_money, to_cents
+from paymatch.functions.money import cents_sql, money_sql
 
 VOUCHER = "voucher"
 
-FACT_COLUMNS = ["order_id", "is_payment", "payment_type", "line_rows", "price_cents",
-                "freight_cents", "value_cents", "payment_rows", "paid_cents", "max_installments"]
+#: Columns of a fact and their types.
+FACTS = {"order_id": "string", "is_payment": "boolean", "payment_type": "string", "line_rows": "bigint",
+         "price_cents": "bigint", "freight_cents": "bigint", "value_cents": "bigint", "payment_rows": "bigint",
+         "paid_cents": "bigint", "max_installments": "bigint"}
+FACT_COLUMNS = list(FACTS)
 
 # How facts of one group combine: counts and cents add up, instalments take the maximum.
 _MAX_FACTS = {"max_installments"}
 
 
+def _fact(**present: str) -> dict[str, str]:
+    """All columns of a fact; those that the side doesn't have are NULL."""
+    return {c: present.get(c, f"CAST(NULL AS {kind})") for c, kind in FACTS.items()}
+
+
+LINE_FACT = _fact(
+    order_id="order_id", is_payment="false", line_rows="1L", price_cents=cents_sql("price"),
+    freight_cents=cents_sql("freight"), value_cents=f"{cents_sql('price')} + {cents_sql('freight')}")
+
+PAYMENT_FACT = _fact(
+    order_id="order_id", is_payment="true", payment_type="payment_type", payment_rows="1L",
+    paid_cents=cents_sql("payment_value"), max_installments="CAST(installments AS BIGINT)")
+
+#: Sums of payment facts per order and method.
+METHOD_SUMS = {"payment_rows": "sum(payment_rows)", "paid_cents": "sum(paid_cents)", "max_installments": "max(max_installments)"}
+
+#: The value side of an order: line count and cent sums (NULL without lines).
+VALUE_SUMS = {"item_count": "sum(line_rows)", "items_price_cents": "sum(price_cents)",
+              "items_freight_cents": "sum(freight_cents)", "order_value_cents": "sum(value_cents)"}
+
+# The dominant method has the largest summed value. The minimum of these parts puts
+# NULL sums last and larger sums first, and breaks ties by the code-point smallest
+# method, NULL last.
+_METHOD_RANK = ("named_struct('no_sum', paid_cents IS NULL, 'neg_sum', -paid_cents, "
+                "'no_type', payment_type IS NULL, 'payment_type', payment_type)")
+
+#: The paid side of an order, over facts already summed per payment method.
+PAID_SUMS = {
+    "payment_row_count": "sum(payment_rows)",
+    "distinct_payment_types": "count(CASE WHEN is_payment THEN payment_type END)",
+    "used_voucher": f"bool_or(CASE WHEN is_payment THEN coalesce(payment_type = '{VOUCHER}', false) END)",
+    "total_paid_cents": "sum(paid_cents)",
+    "dominant_payment_type": f"min(CASE WHEN is_payment THEN {_METHOD_RANK} END).payment_type",
+    "voucher_cents": f"sum(CASE WHEN is_payment AND payment_type = '{VOUCHER}' THEN paid_cents END)",
+    "max_installments": "max(CASE WHEN is_payment THEN max_installments END)",
+}
+
+ORDER_VALUES = {"order_id": "order_id", "item_count": "item_count", "items_price": money_sql("items_price_cents"),
+                "items_freight": money_sql("items_freight_cents"), "order_value": money_sql("order_value_cents")}
+
+PAYMENT_TOTALS = {c: c for c in ("order_id", "payment_row_count", "distinct_payment_types", "used_voucher")} | {
+    "total_paid": money_sql("total_paid_cents")}
+
+#: A NULL order id carries no dominant method: a NULL key matches nothing when totals and methods are paired.
+ORDER_PAYMENTS = PAYMENT_TOTALS | {"dominant_payment_type": "CASE WHEN order_id IS NOT NULL THEN dominant_payment_type END"}
+
+
+def columns_sql(columns: dict[str, str]) -> list[str]:
+    """The columns as SQL text with their names."""
+    return [f"{text} AS {name}" for name, text in columns.items()]
+
+
+def _grouped(df: DataFrame, keys: list[str], sums: dict[str, str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(text).alias(name) for name, text in sums.items()])
+
+
+def _grouped_sql(relation: str, keys: list[str], sums: dict[str, str]) -> str:
+    return f"SELECT {', '.join([*keys, *columns_sql(sums)])} FROM {relation} GROUP BY {', '.join(keys)}"
+
+
+def _selected_sql(relation: str, columns: dict[str, str]) -> str:
+    return f"SELECT {', '.join(columns_sql(columns))} FROM {relation}"
+
+
+def order_values_sql(items: str) -> str:
+    """``order_values`` of the named relation as a query."""
+    facts = _selected_sql(items, LINE_FACT)
+    return _selected_sql(f"({_grouped_sql(f'({facts})', ['order_id'], VALUE_SUMS)})", ORDER_VALUES)
+
+
+def order_payments_sql(payments: str) -> str:
+    """``order_payments`` of the named relation as a query."""
+    facts = _selected_sql(payments, PAYMENT_FACT)
+    methods = _grouped_sql(f"({facts})", ["order_id", "is_payment", "payment_type"], METHOD_SUMS)
+    return _selected_sql(f"({_grouped_sql(f'({methods})', ['order_id'], PAID_SUMS)})", ORDER_PAYMENTS)
+
+
 def line_facts(items: DataFrame) -> DataFrame:
     """One fact per staged item line."""
-    price = to_cents(F.col("price"))
-    freight = to_cents(F.col("freight"))
-    return items.select(
-        F.col("order_id"),
-        F.lit(False).alias("is_payment"),
-        F.lit(None).cast("string").alias("payment_type"),
-        F.lit(1).cast("long").alias("line_rows"),
-        price.alias("price_cents"),
-        freight.alias("freight_cents"),
-        (price + freight).alias("value_cents"),
-        F.lit(None).cast("long").alias("payment_rows"),
-        F.lit(None).cast("long").alias("paid_cents"),
-        F.lit(None).cast("long").alias("max_installments"),
-    )
+    return items.selectExpr(*columns_sql(LINE_FACT))
 
 
 def payment_row_facts(payments: DataFrame) -> DataFrame:
     """One fact per staged payment row (before grouping by method)."""
-    return payments.select(
-        F.col("order_id"),
-        F.lit(True).alias("is_payment"),
-        F.col("payment_type"),
-        F.lit(None).cast("long").alias("line_rows"),
-        F.lit(None).cast("long").alias("price_cents"),
-        F.lit(None).cast("long").alias("freight_cents"),
-        F.lit(None).cast("long").alias("value_cents"),
-        F.lit(1).cast("long").alias("payment_rows"),
-        to_cents(F.col("payment_value")).alias("paid_cents"),
-        F.col("installments").cast("long").alias("max_installments"),
-    )
+    return payments.selectExpr(*columns_sql(PAYMENT_FACT))
 
 
 def sum_facts(facts: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,58 +130,9 @@ def sum_facts(facts: DataFrame, keys: list[str]) -> DataFrame:
 
 def payment_method_facts(payments: DataFrame) -> DataFrame:
     """One fact per (order, payment method); NULL ids and methods group as one."""
-    rows = payment_row_facts(payments)
-    return (rows.groupBy("order_id", "payment_type")
-            .agg(F.sum("payment_rows").alias("payment_rows"),
-                 F.sum("paid_cents").alias("paid_cents"),
-                 F.max("max_installments").alias("max_installments"))
-            .select(
-                "order_id", F.lit(True).alias("is_payment"), "payment_type",
-                F.lit(None).cast("long").alias("line_rows"),
-                F.lit(None).cast("long").alias("price_cents"),
-                F.lit(None).cast("long").alias("freight_cents"),
-                F.lit(None).cast("long").alias("value_cents"),
-                "payment_rows", "paid_cents", "max_installments"))
-
-
-def _payment_side(col: Column) -> Column:
-    return F.when(F.col("is_payment"), col)
-
-
-def value_aggregates() -> list[Column]:
-    """Per-order value side: line count and cent sums (NULL without lines)."""
-    return [
-        F.sum("line_rows").alias("item_count"),
-        F.sum("price_cents").alias("items_price_cents"),
-        F.sum("freight_cents").alias("items_freight_cents"),
-        F.sum("value_cents").alias("order_value_cents"),
-    ]
-
-
-def paid_aggregates() -> list[Column]:
-    """Per-order paid side, over facts already grouped per payment method.
-
-    ``dominant`` is the method with the largest summed value: the minimum of
-    (sum is NULL, -sum, method is NULL, method) puts NULL sums last, larger
-    sums first and breaks ties by the code-point smallest method, NULL last.
-    """
-    rank = F.struct(
-        F.col("paid_cents").isNull().alias("no_sum"),
-        (-F.col("paid_cents")).alias("neg_sum"),
-        F.col("payment_type").isNull().alias("no_type"),
-        F.col("payment_type").alias("payment_type"),
-    )
-    return [
-        F.sum("payment_rows").alias("payment_row_count"),
-        F.count(_payment_side(F.col("payment_type"))).alias("distinct_payment_types"),
-        F.bool_or(_payment_side(F.coalesce(F.col("payment_type") == VOUCHER, F.lit(False))))
-        .alias("used_voucher"),
-        F.sum("paid_cents").alias("total_paid_cents"),
-        F.min(_payment_side(rank)).getField("payment_type").alias("dominant_payment_type"),
-        F.sum(_payment_side(F.when(F.col("payment_type") == VOUCHER, F.col("paid_cents"))))
-        .alias("voucher_cents"),
-        F.max(_payment_side(F.col("max_installments"))).alias("max_installments"),
-    ]
+    summed = _grouped(payment_row_facts(payments), ["order_id", "payment_type"], METHOD_SUMS)
+    known = {c: c for c in ("order_id", "payment_type", *METHOD_SUMS)}
+    return summed.selectExpr(*columns_sql(_fact(is_payment="true", **known)))
 
 
 def value_rollup(line_fact_rows: DataFrame) -> DataFrame:
@@ -130,12 +140,12 @@ def value_rollup(line_fact_rows: DataFrame) -> DataFrame:
 
     Only sums and counts, so it runs as a hash aggregate combined map-side.
     """
-    return line_fact_rows.groupBy("order_id").agg(*value_aggregates())
+    return _grouped(line_fact_rows, ["order_id"], VALUE_SUMS)
 
 
 def paid_rollup(method_fact_rows: DataFrame) -> DataFrame:
     """Per-order paid side from per-method payment facts, in cents."""
-    return method_fact_rows.groupBy("order_id").agg(*paid_aggregates())
+    return _grouped(method_fact_rows, ["order_id"], PAID_SUMS)
 
 
 def order_values(items: DataFrame) -> DataFrame:
@@ -144,13 +154,7 @@ def order_values(items: DataFrame) -> DataFrame:
     A line with one NULL part counts in the other part's subtotal but not in
     ``order_value``. NULL order ids form one row.
     """
-    return value_rollup(line_facts(items)).select(
-        "order_id",
-        F.col("item_count").cast("long").alias("item_count"),
-        cents_to_money(F.col("items_price_cents")).alias("items_price"),
-        cents_to_money(F.col("items_freight_cents")).alias("items_freight"),
-        cents_to_money(F.col("order_value_cents")).alias("order_value"),
-    )
+    return value_rollup(line_facts(items)).selectExpr(*columns_sql(ORDER_VALUES))
 
 
 def _paid_rollup(payments: DataFrame) -> DataFrame:
@@ -159,13 +163,7 @@ def _paid_rollup(payments: DataFrame) -> DataFrame:
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order: payment rows, distinct methods, voucher flag and total paid."""
-    return _paid_rollup(payments).select(
-        "order_id",
-        F.col("payment_row_count").cast("long").alias("payment_row_count"),
-        F.col("distinct_payment_types").cast("long").alias("distinct_payment_types"),
-        "used_voucher",
-        cents_to_money(F.col("total_paid_cents")).alias("total_paid"),
-    )
+    return _paid_rollup(payments).selectExpr(*columns_sql(PAYMENT_TOTALS))
 
 
 def dominant_payment_type(payments: DataFrame) -> DataFrame:
@@ -174,17 +172,5 @@ def dominant_payment_type(payments: DataFrame) -> DataFrame:
 
 
 def order_payments(payments: DataFrame) -> DataFrame:
-    """Payment totals with the dominant method, from one two-level aggregate.
-
-    The NULL order id row carries no dominant method: a NULL key matches
-    nothing when totals and methods are paired.
-    """
-    return _paid_rollup(payments).select(
-        "order_id",
-        F.col("payment_row_count").cast("long").alias("payment_row_count"),
-        F.col("distinct_payment_types").cast("long").alias("distinct_payment_types"),
-        "used_voucher",
-        cents_to_money(F.col("total_paid_cents")).alias("total_paid"),
-        F.when(F.col("order_id").isNotNull(), F.col("dominant_payment_type"))
-        .alias("dominant_payment_type"),
-    )
+    """Payment totals with the dominant method, from one two-level aggregate."""
+    return _paid_rollup(payments).selectExpr(*columns_sql(ORDER_PAYMENTS))

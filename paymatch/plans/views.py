@@ -3,63 +3,25 @@
 Views are registered as Spark SQL text over the landed Parquet paths, so
 each read resolves the files afresh: a landed copy replaced in place shows
 in the next query without re-registering, and so does a new version of a
-stored table. Staging views are generated from the same column maps as the DataFrame projections; the silver views restate the
-rollups in SQL with the same exact-cent arithmetic.
+stored table. All views are made of the same column texts as the DataFrame
+operators, so the checks on them hold for the mart too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paymatch.operators.dimensions import dim_customers_sql, dim_products_sql
+from paymatch.operators.rollups import order_payments_sql, order_values_sql
 from paymatch.operators.staging import STAGING_COLUMNS, staging_sql
 from paymatch.sources.store import relation_sql
 from paymatch.sources.tables import source_path
 
-_CENTS = "CAST(round({x} * 100) AS BIGINT)"
-_MONEY = "CAST(CAST({x} AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))"
-
 SILVER_SQL: dict[str, str] = {
-    "dim_customers": """
-SELECT customer_unique_id, pick.zip_code_prefix, pick.city, pick.state
-FROM (
-  SELECT customer_unique_id,
-         min(named_struct('no_id', customer_id IS NULL, 'id', customer_id,
-                          'zip_code_prefix', zip_code_prefix, 'city', city, 'state', state)) AS pick
-  FROM stg_customers
-  GROUP BY customer_unique_id
-) AS people""",
-    "dim_products": """
-SELECT p.product_id,
-       coalesce(t.category_name_en, p.category_name_pt, 'unknown') AS category,
-       p.weight_g, p.length_cm, p.height_cm, p.width_cm
-FROM stg_products AS p
-LEFT JOIN stg_category_translation AS t ON p.category_name_pt = t.category_name_pt""",
-    "int_order_values": f"""
-SELECT order_id,
-       count(*) AS item_count,
-       {_MONEY.format(x="sum(" + _CENTS.format(x="price") + ")")} AS items_price,
-       {_MONEY.format(x="sum(" + _CENTS.format(x="freight") + ")")} AS items_freight,
-       {_MONEY.format(x="sum(" + _CENTS.format(x="price") + " + " + _CENTS.format(x="freight") + ")")} AS order_value
-FROM stg_order_items
-GROUP BY order_id""",
-    "int_order_payments": f"""
-WITH per_method AS (
-  SELECT order_id, payment_type, count(*) AS payment_rows,
-         sum({_CENTS.format(x="payment_value")}) AS paid_cents
-  FROM stg_order_payments
-  GROUP BY order_id, payment_type
-)
-SELECT order_id,
-       sum(payment_rows) AS payment_row_count,
-       count(payment_type) AS distinct_payment_types,
-       bool_or(coalesce(payment_type = 'voucher', false)) AS used_voucher,
-       {_MONEY.format(x="sum(paid_cents)")} AS total_paid,
-       CASE WHEN order_id IS NOT NULL THEN
-         min(named_struct('no_sum', paid_cents IS NULL, 'neg_sum', -paid_cents,
-                          'no_type', payment_type IS NULL, 'payment_type', payment_type)).payment_type
-       END AS dominant_payment_type
-FROM per_method
-GROUP BY order_id""",
+    "dim_customers": dim_customers_sql("stg_customers"),
+    "dim_products": dim_products_sql("stg_products", "stg_category_translation"),
+    "int_order_values": order_values_sql("stg_order_items"),
+    "int_order_payments": order_payments_sql("stg_order_payments"),
 }
 
 BRONZE_VIEWS = list(STAGING_COLUMNS)

@@ -43,17 +43,27 @@ WRITE_OPTIONS = {
 }
 
 
-def _by_header(spark: SparkSession, path: str | list[str], options: dict[str, str]) -> DataFrame:
-    """All files read as text, each by its own header; columns a file lacks are NULL."""
+def _complete(file: str, header: Iterable[str], required: Iterable[str]) -> None:
+    """Refuse a file that lacks required columns; an empty file has no header and no rows to lose."""
+    missing = [c for c in required if c not in header]
+    if header and missing:
+        raise ValueError(f"{file} lacks columns {missing}")
+
+
+def _by_header(spark: SparkSession, path: str | list[str], options: dict[str, str], required: list[str]) -> DataFrame:
+    """All files read as text, each by its own header; columns a file lacks are NULL unless required."""
     names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
     files = sorted(r["path"] for r in names.collect() if not r["path"].rsplit("/", 1)[-1].startswith(("_", ".")))
     if len(files) < 2:
-        return spark.read.options(**options).csv(path)
+        rows = spark.read.options(**options).csv(path)
+        _complete("".join(files), rows.columns, required)
+        return rows
     headers = run_all([lambda f=f: tuple(spark.read.options(**options).csv(f).columns) for f in files])
     groups: dict[tuple[str, ...], list[str]] = {}
     for file, header in zip(files, headers):
+        _complete(file, header, required)
         groups.setdefault(header, []).append(file)
-    parts = [spark.read.options(**options).csv(own) for header, own in groups.items() if header]
+    parts = [spark.read.options(**options).csv(own) for header, own in groups.items() if header or len(groups) == 1]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -67,16 +77,18 @@ def _strict_cast(text: Column, target: str, name: str) -> Column:
 
 def csv_scan_typed(spark: SparkSession, path: str | list[str], timestamp_cols: Iterable[str] = (),
                    types: dict[str, str] | None = None,
-                   null_values: Iterable[str] = (), multi_line: bool = True) -> DataFrame:
+                   null_values: Iterable[str] = (), multi_line: bool = True,
+                   required: Iterable[str] = ()) -> DataFrame:
     """Read CSV with a header; parse ``timestamp_cols`` as ``timestamp_ntz``
     and cast the columns named in ``types``. Other columns stay strings.
 
     ``null_values`` lists extra texts (such as ``NA``) to read as NULL; by
     default only an empty field is NULL. ``multi_line=False`` lets Spark
     split large files across tasks, for tables whose text never holds a line
-    break. Several files may order their columns differently.
+    break. Several files may order their columns differently; each must have the
+    ``required`` ones, unless it is empty.
     """
-    raw = _by_header(spark, path, {**READ_OPTIONS, "multiLine": str(multi_line).lower()})
+    raw = _by_header(spark, path, {**READ_OPTIONS, "multiLine": str(multi_line).lower()}, list(required))
     ts = set(timestamp_cols)
     types = types or {}
     nulls = list(null_values)

@@ -36,7 +36,8 @@ def start_incremental_landing(spark: SparkSession, table: SourceTable, in_dir: s
     """Start landing new ``*.csv`` files of ``table`` from ``in_dir`` into ``out_dir``.
 
     Columns bind by header name; the table's known columns are kept, in
-    order, with their declared types. A batch names at most
+    order, with their declared types. A file that lacks one of them stops the job
+    before any row of its batch lands; an empty file adds nothing. A batch names at most
     ``max_files_per_trigger`` files, which bounds what reaches the driver.
     With ``available_now`` the query stops once every file present at start
     is landed.
@@ -57,11 +58,9 @@ def start_incremental_landing(spark: SparkSession, table: SourceTable, in_dir: s
         if not paths or is_published_batch(session, out_dir, tag):
             return
         rows = csv_scan_typed(session, paths, table.timestamp_cols, table.types,
-                              multi_line=table.free_text)
-        missing = [c for c in names if c not in rows.columns]
-        if missing:
-            raise ValueError(f"{table.name} files lack columns {missing}: {paths}")
-        append_part(rows.select(*[F.col(c) for c in names]), out_dir, tag)
+                              multi_line=table.free_text, required=names)
+        if rows.columns:
+            append_part(rows.select(*[F.col(c) for c in names]), out_dir, tag)
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

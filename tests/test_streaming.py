@@ -3,6 +3,7 @@ equal to the batch result, survive restarts and never count a row twice."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from paymatch.operators import staging
@@ -137,6 +138,29 @@ def test_incremental_landing_binds_columns_by_header_name(spark, scratch):
     assert (row["order_id"], row["payment_value"], row["payment_type"]) == ("o1", 10.5, "boleto")
 
 
+@pytest.mark.parametrize("company", [[], ["order_id,payment_sequential,payment_type,payment_installments,payment_value\na,1,boleto,1,5\n"], [""]])
+def test_a_file_without_a_known_column_is_refused_in_any_company(spark, local_scratch, scratch, company):
+    for n, text in enumerate(["order_id,payment_sequential,payment_type,payment_installments\nb,1,boleto,1\n", *company]):
+        with open(f"{local_scratch}/{n}.csv", "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="payment_value"):
+        start_incremental_landing(spark, source("order_payments"), local_scratch, scratch, f"{scratch}-checkpoint").awaitTermination()
+    assert landed_rows(spark, source("order_payments"), scratch).count() == 0
+
+
+def test_empty_files_do_not_stop_the_landing(spark, local_scratch, scratch):
+    texts = ["", "", "order_id,payment_sequential,payment_type,payment_installments,payment_value\na,1,boleto,1,5\n"]
+    for n, text in enumerate(texts):
+        with open(f"{local_scratch}/{n}.csv", "w") as file:
+            file.write(text)
+        if n != 1:  # one empty file alone, then an empty one with a full one
+            start_incremental_landing(spark, source("order_payments"), local_scratch, scratch, f"{scratch}-checkpoint").awaitTermination()
+    for n in (3, 4):  # two empty files
+        open(f"{local_scratch}/{n}.csv", "w").close()
+    start_incremental_landing(spark, source("order_payments"), local_scratch, scratch, f"{scratch}-checkpoint").awaitTermination()
+    assert landed_rows(spark, source("order_payments"), scratch).count() == 1
+
+
 def test_incremental_landing_skips_a_replayed_batch(spark, data_dir, scratch, monkeypatch):
     import paymatch.streaming.landing as live
 
