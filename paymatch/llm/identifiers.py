@@ -50,9 +50,10 @@ _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 #: Two or more spelled digits in a row, perhaps after "plus".
 SPELLED = re.compile(rf"(?<!\w)(?:plus[ -]+)?{_WORD}(?:[ ,-]+{_WORD})+(?!\w)", re.I)
 SPELLED_PART = re.compile(rf"plus|{_WORD}", re.I)
-#: A separator in brackets, or a bare "dot" between words.
-WRITTEN_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w)", re.I)
-BRACKETED_AT = re.compile(r"\s*[\[({<]\s*(?:at|arroba|@)\s*[\])}>]\s*", re.I)
+#: A separator in brackets, or a bare "dot" between words. Blanks before it are only
+#: read from their first one on, so that a long run of them takes linear time.
+WRITTEN_DOT = re.compile(r"(?<!\s)\s*+[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w)", re.I)
+BRACKETED_AT = re.compile(r"(?<!\s)\s*+[\[({<]\s*(?:at|arroba|@)\s*[\])}>]\s*", re.I)
 #: A bare "at" counts only before a domain whose dots were written out.
 BARE_AT = re.compile(r"(?<=[\w.%+-])\s+at\s+(?=[A-Za-z0-9-]+\x00)", re.I)
 
@@ -129,7 +130,11 @@ def _digits(match: re.Match) -> list[tuple[int, int, str]]:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only show once disguises are undone, beside the ``plain`` ones."""
+    """Identifiers that only show once disguises are undone, beside the ``plain`` ones.
+
+    Where only part of an identifier was disguised, the rest may pass for a plain
+    one; the whole is found here and contains it.
+    """
     tape = Tape(text)
     if not text.isascii() and DISGUISED.search(text):
         tape.text, tape.changed = text.translate(PLAIN), True
@@ -145,7 +150,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     for span in plain:
         taken.setdefault(span.kind, []).append(span)
     found = [Span(kind, tape.starts[a], tape.ends[b - 1]) for kind, a, b in plain_spans(tape.text)]
-    return [s for s in found if text[s.start:s.end] and not any(s.start < t.end and t.start < s.end for t in taken.get(s.kind, []))]
+    new = lambda s, t: s.end <= t.start or t.end <= s.start or (s.start <= t.start and t.end <= s.end and s != t)
+    return [s for s in found if all(new(s, t) for t in taken.get(s.kind, []))]
 
 
 def masked(text: str, spans: list[Span]) -> str:

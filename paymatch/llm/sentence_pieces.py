@@ -27,8 +27,10 @@ SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Words kept in each of the two generations of a worker's table.
-KNOWN_WORDS = 200_000
+#: Bytes of words and ids kept in each of the two generations of a worker's table, with so many more for each word.
+KNOWN_BYTES, WORD_BYTES = 24 << 20, 100
+#: Byte pieces stand in for unknown characters only. Their score keeps them from matching text that looks like them.
+BYTE_SCORE = -1e6
 BATCH_CHARACTERS = 1 << 20
 
 
@@ -43,6 +45,13 @@ def _merges(pieces: list, ids: dict[str, int]) -> list[tuple[str, str]]:
     return [(left, right) for _, _, _, left, right in sorted(found)]
 
 
+def _matched(place: int, piece) -> tuple[str, float]:
+    """A unigram piece with its score; control and unknown pieces get a text that none can hold."""
+    if piece.type == BYTE:
+        return piece.piece, BYTE_SCORE
+    return (piece.piece, piece.score) if piece.type in (NORMAL, USER_DEFINED) else (f"\uffff{place}\uffff", 0.0)
+
+
 class PieceTokenizer:
     """A SentencePiece model: ``encode`` texts to ids and ``decode`` ids to text."""
 
@@ -56,7 +65,7 @@ class PieceTokenizer:
             core = models.BPE({p.piece: i for i, p in enumerate(pieces)}, _merges(pieces, usable),
                               unk_token=pieces[unknown].piece, fuse_unk=True, byte_fallback=fallback)
         elif proto.trainer_spec.model_type == UNIGRAM:
-            core = models.Unigram([(p.piece, p.score) for p in pieces], unknown, fallback)
+            core = models.Unigram([_matched(i, p) for i, p in enumerate(pieces)], unknown, fallback)
         else:
             raise ValueError("only BPE and unigram models can be rebuilt")
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", text) for text in usable)
@@ -64,6 +73,7 @@ class PieceTokenizer:
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()])
         self.charsmap = normalizers.Precompiled(rules.precompiled_charsmap) if rules.precompiled_charsmap else None
         self.squeeze, self.prefix = rules.remove_extra_whitespaces, rules.add_dummy_prefix
+        self.held = 0
         self.known: dict[str, tuple[bytes, bool]] = {}
         self.older: dict[str, tuple[bytes, bool]] = {}
 
@@ -85,18 +95,20 @@ class PieceTokenizer:
         for word in set().union(*split).difference(self.known):
             if word in self.older:
                 self.known[word] = self.older[word]
+                self.held += WORD_BYTES + len(word) + len(self.known[word][0])
             else:
                 fresh.append(word)
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
         decoded = self.tokenizer.decode_batch(encoded, skip_special_tokens=False)
         for word, ids, back in zip(fresh, encoded, decoded):
             self.known[word] = np.array(ids, "<u4").tobytes(), back == word.replace(SPACE, " ")
+            self.held += WORD_BYTES + len(word) + 4 * len(ids)
         rows = []
         for words in split:
             parts = [self.known[word] for word in words]
             rows.append((b"".join([p[0] for p in parts]), all([p[1] for p in parts])))
-        if len(self.known) > KNOWN_WORDS:
-            self.older, self.known = self.known, {}
+        if self.held > KNOWN_BYTES:
+            self.older, self.known, self.held = self.known, {}, 0
         return rows
 
     def decode(self, ids: list[int]) -> str:

@@ -15,8 +15,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words kept in each of the two generations of the table.
-KNOWN_WORDS = 400_000
+#: Bytes of words and ids kept in each of the two generations of the table, with so many more for each word.
+KNOWN_BYTES, WORD_BYTES = 48 << 20, 100
 MARKS = ".,;:!?"
 #: Above this code point letters take the tokenizer's own normaliser.
 PLAIN_LIMIT = "ɐ"
@@ -43,6 +43,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        self.held = 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -66,6 +67,7 @@ class WordEncoder:
         if ids is None:
             ids = self.older.get(word)
             self.known[word] = ids = self._word(word) if ids is None else ids
+            self.held += WORD_BYTES + len(word) + len(ids)
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -74,8 +76,8 @@ class WordEncoder:
         for word in set().union(*split).difference(self.known):
             self._lookup(word)
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        if len(self.known) > KNOWN_WORDS:
-            self.older, self.known = self.known, {}
+        if self.held > KNOWN_BYTES:
+            self.older, self.known, self.held = self.known, {}, 0
         return encoded
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -148,6 +149,49 @@ def test_disguised_identifiers_keep_source_offsets(text, kind, found):
     assert [(s["kind"], text[s["start"]:s["end"]], s["disguised"]) for s in identifiers.all_spans(text)] == [(kind, found, True)]
 
 
+@pytest.mark.parametrize("text", ["p\u0430ul@example.com", "jo [dot] ann@example.com", "jo@example.co [dot] uk"])
+def test_half_disguised_identifiers_are_masked_whole(text):
+    # Made-up addresses of which a part is written plainly.
+    spans = identifiers.all_spans(f"to {text} now")
+    assert [s["disguised"] for s in spans].count(False) == 1
+    plain = identifiers.plain_spans(f"to {text} now")
+    assert identifiers.masked(f"to {text} now", plain + identifiers.disguised_spans(f"to {text} now", plain)) == "to <EMAIL> now"
+
+
+def test_a_million_blanks_take_linear_time():
+    began = time.process_time()
+    identifiers.all_spans("a" + " " * 1_000_000 + "(dot) b@c.de one" + "\t" * 1_000_000)
+    assert time.process_time() - began < 5
+
+
+def test_report_of_plain_identifiers_equals_the_patterns(spark, local_scratch):
+    # Made-up numbers: cards with a right and a wrong check-sum, phones that are too short or long.
+    draw = random.Random(8)
+    parts = ["4111 1111 1111 1111", "4111-1111-1111-1112", "6011000990139424123", "+49 (30) 123456", "+1 23", "+1234567890123456", "1.2.3.4",
+             "1.2.3.456", "a.b@c-d.example", "x@y", "word", "2024-01-02 03:04", "é"]
+    rows = [(i, draw.choice([" ", ", ", "\n", ""]).join(draw.choices(parts, k=draw.randint(0, 9)))) for i in range(300)] + [(300, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{local_scratch}/documents.parquet")
+
+    def luhn(digits):
+        turned = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(t // 10 + t % 10 for t in turned) % 10 == 0
+
+    def spans(text):
+        digits = lambda m: re.sub("[^0-9]", "", m[0])
+        found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        found += [("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) < 256 for p in m[0].split("."))]
+        found += [("card", m) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 16 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        found += [("phone", m) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 8 <= len(digits(m)) <= 15]
+        return [(kind, *m.span()) for kind, m in found]
+
+    report = {r["doc_id"]: r for r in identifiers.identifier_report(spark, local_scratch).collect()}
+    for i, text in rows:
+        want = spans(text or "")
+        assert [report[i][f"n_{k}"] for k in identifiers.KINDS] == [sum(s[0] == k for s in want) for k in identifiers.KINDS]
+        assert report[i]["base_sha256"] == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
+        assert {f"{k}:{a}:{b}" for k, a, b in want} <= set(report[i]["spans"].split(","))
+
+
 def test_plain_identifiers_match_the_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     draw = random.Random(1)
