@@ -7,7 +7,7 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymatch.llm.identifiers import without_identifiers
@@ -23,7 +23,7 @@ SAMPLE_ROWS = 10_000
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely harmless than toxic."""
     labelled = labelled_texts(docs, read_table(spark, sf_dir, "labels"), SAMPLE_ROWS)
-    return grade_texts(docs, fit_severity(labelled, SAMPLE_ROWS)).where("not toxic").select(docs.columns)
+    return grade_texts(_held(docs), fit_severity(labelled, SAMPLE_ROWS)).where("not toxic").select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     rows = _distinct_rows(docs)
     groups = similar_groups(rows.select(F.col("row_id").alias("id"), "text"))
     others = groups.where("id <> component_id").select(F.col("id").alias("row_id"))
-    return rows.join(others, "row_id", "left_anti").select(docs.columns)
+    return rows.join(others, "row_id", "left_anti").select("document.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal identifiers in the texts by their kind."""
-    return _with_text(docs.withColumn("masked_text", without_identifiers("text")), docs, F.col("masked_text"))
+    return _with_text(_held(docs).withColumn("masked", without_identifiers("text")), docs, F.col("masked"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,28 +52,35 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs)
 
 
+def _held(docs: DataFrame) -> DataFrame:
+    """Each row whole in ``document``, beside its ``doc_id`` and ``text``, so that no other column meets a working one."""
+    return docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text")
+
+
 def _distinct_rows(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id`` and text, with a ``row_id`` of its own.
+    """One row per ``doc_id`` and text as in ``_held``, with a ``row_id`` of its own.
 
     That is the ``doc_id``, or a hash where different texts have the same one.
     Rows without a ``doc_id`` all stay and have no ``row_id``.
     """
-    again = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    held = _held(docs)
+    again = stored(held.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
                    .where("rows > 1").select("doc_id"), "repeated-ids")
     if again.isEmpty():
-        return docs.withColumn("row_id", F.col("doc_id"))
-    texts = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        return held.withColumn("row_id", F.col("doc_id"))
+    texts = held.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     several = texts.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1").select("doc_id", F.lit(True).alias("shared"))
     named = texts.join(several, "doc_id", "left").withColumn(
         "row_id", F.when(F.col("shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))).drop("shared")
-    once = docs.join(again, "doc_id", "left_anti").withColumn("row_id", F.col("doc_id"))
+    once = held.join(again, "doc_id", "left_anti").withColumn("row_id", F.col("doc_id"))
     return once.unionByName(named)
 
 
-def _with_text(changed: DataFrame, docs: DataFrame, text) -> DataFrame:
+def _with_text(changed: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
     """The columns of ``docs`` with a new text and its length."""
-    new = {"text": text, "n_chars": F.when(text.isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long"))}
-    return changed.select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns))
+    old = F.col("document")
+    new = {"text": text, "n_chars": F.when(text.isNull(), old["n_chars"]).otherwise(F.length(text).cast("long"))}
+    return changed.select(*(new.get(c, old[c]).alias(c) for c in docs.columns))
 
 
 STAGES = [

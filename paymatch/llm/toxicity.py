@@ -68,13 +68,13 @@ def fit_severity(texts: DataFrame, sample_rows: int = 10_000, max_terms: int = 5
     """Fit the model on at most ``sample_rows`` rows of ``texts``.
 
     ``texts`` has ``id``, ``text`` and ``toxic`` (0 or 1). Repeated texts count
-    once, so that copies do not vote. The telling words are those far more
+    once, with the label of the smallest id, so that copies do not vote. The telling words are those far more
     common in toxic rows, at most ``max_terms``. A toxic row is graded 2 when
     it holds more of them than the median toxic row that holds any. Without
     rows of both kinds the model has no terms and calls everything harmless.
     """
     sample = texts.where("toxic is not null").orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    sample = sample.dropDuplicates(["text"])
+    sample = sample.groupBy("text").agg(F.min(F.struct("id", "toxic")).alias("first")).select("first.*", "text")
     rows = stored(sample.mapInArrow(_distinct_words, "id long, toxic int, terms array<long>"), "toxicity-sample")
     totals = rows.agg(F.sum(F.col("toxic")).alias("bad"), F.count("*").alias("n")).first()
     bad, good = totals["bad"] or 0, (totals["n"] or 0) - (totals["bad"] or 0)

@@ -41,3 +41,13 @@ def test_a_repeated_row_is_packed_once_and_whole(spark, corpus):
     packed = corpus_pipeline.run(spark, corpus[0]).collect()
     assert sorted(r["doc_id"] or 0 for r in packed) == [i for i, _ in DISTINCT]
     assert all(r["length"] > 80 for r in packed if r["doc_id"])
+
+
+def test_extra_columns_pass_every_stage_unchanged(spark, corpus):
+    root, docs = corpus
+    extra = ["toxic", "severity", "score_of_terms", "row_id", "document", "masked", "kept_text", "shared", "id", "Text length"]
+    wide = docs.where("doc_id = 3").selectExpr("*", *[f"'{name}!' AS `{name}`" for name in extra])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        (row,) = stage(spark, wide, root).collect()
+        assert row.asDict() == wide.first().asDict(), name
+    assert corpus_pipeline.pack(spark, wide, root).count() == 1
