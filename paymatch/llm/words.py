@@ -77,6 +77,8 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Tex
         last = min(max(last, first + 1), len(column))
         yield TextBlock(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    # Workers live on between tasks; what Arrow keeps in reserve would add up beside the JVM.
+    pa.default_memory_pool().release_unused()
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
