@@ -1,27 +1,26 @@
 """The declared data-quality suite over staging, silver and gold models.
 
-Row-level checks of one model (not-null, range, accepted values) are fused
-into a single aggregate, so each model is scanned once for all of them.
-Uniqueness and referential checks need their own shuffle and run as one
-aggregate or anti-join each. All results are unioned into one lazy frame:
-one action computes the whole suite.
+All checks run as one grouping. Every model is read once and turned into *entries*:
+a key that must be unique or that others refer to, a value outside an accepted set,
+or a row that breaks a rule. Entries are counted per value, combined map-side, and
+one last aggregate turns the counts into failures per check.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymatch.functions.money import cents_to_money
 from paymatch.operators import checks as C
 from paymatch.operators import dimensions, reconcile, rollups
 from paymatch.plans import models as M
 
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
 
-RESULT_COLUMNS = ["model", "column", "check", "failures", "passed"]
-
 
 @dataclass(frozen=True)
 class Check:
@@ -70,129 +69,96 @@ UPSTREAM: dict[str, tuple[str, ...]] = {
     "fct_order_reconciliation": ("stg_orders", "int_order_values", "int_order_payments"),
 }
 
-_ROW_KINDS = ("not_null", "between", "accepted_values")
-
-
-def _row_failure(check: Check):
-    """Failures of a not-null, range or accepted-values check over rows."""
-    col = check.column
-    if check.kind == "not_null":
-        return F.count_if(C.not_null_violation(col))
-    if check.kind == "between":
-        return F.count_if(C.between_violation(col, check.params.get("min"), check.params.get("max")))
-    return F.count_distinct(F.when(C.accepted_violation(col, check.params["values"]), F.col(col)))
-
-
-def _result(check: Check, ordinal: int, failures) -> list:
-    return [F.lit(ordinal).alias("ordinal"), F.lit(check.model).alias("model"),
-            F.lit(check.column).alias("column"), F.lit(check.kind).alias("check"),
-            failures.cast("long").alias("failures")]
+def _key_spaces(suite: list[Check]) -> dict[tuple[str, str], list[int]]:
+    """The columns whose values are counted as keys, with the relationships that refer to each."""
+    spaces: dict[tuple[str, str], list[int]] = {(c.model, c.column): [] for c in suite if c.kind == "unique"}
+    for i, c in enumerate(suite):
+        if c.kind == "relationships":
+            spaces.setdefault((c.params["to"], c.params["field"]), []).append(i)
+    return spaces
 
 
-def _stacked(agg: DataFrame, checks: list[tuple[int, Check]]) -> DataFrame:
-    return agg.select(F.inline(F.array(*[F.struct(*_result(c, i, F.col(f"f{i}"))) for i, c in checks])))
+def _entries(df: DataFrame, model: str, suite: list[Check], counts: list[str]) -> DataFrame:
+    """What the checks count of a model: ``space``, ``value`` and one count per name in ``counts``.
 
-
-def _keyed_checks(df: DataFrame, key: str, checks: list[tuple[int, Check]]) -> DataFrame:
-    """All checks of a model with a unique key, from one grouping of its rows.
-
-    Rows are grouped by the key and by each accepted-values column's
-    offending value (NULL when the value is allowed), combined map-side so a
-    repeated key never collects on one task. A second level by key gives
-    the unique, not-null and range failures; a global distinct count over
-    the same groups gives the accepted-values failures. Both read one plan,
-    so the model is computed once, and a model already partitioned by the
-    key, such as a rollup or the mart, is grouped without a shuffle.
-    """
-    row_checks = [(i, c) for i, c in checks if c.kind in ("not_null", "between")]
-    accepted = [(i, c) for i, c in checks if c.kind == "accepted_values"]
-    bad_values = [F.when(C.accepted_violation(c.column, c.params["values"]), F.col(c.column))
-                  .alias(f"b{i}") for i, c in accepted]
-    groups = df.groupBy(F.col(key), *bad_values).agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[F.count_if(C.not_null_violation(c.column) if c.kind == "not_null" else
-                     C.between_violation(c.column, c.params.get("min"), c.params.get("max")))
-          .alias(f"g{i}") for i, c in row_checks])
-    per_key = groups.groupBy(key).agg(F.sum("__n").alias("__n"),
-                                      *[F.sum(f"g{i}").alias(f"g{i}") for i, _ in row_checks])
-    keyed = [(i, c) for i, c in checks if c.kind != "accepted_values"]
-    aggs = []
-    for i, c in keyed:
-        if c.kind == "unique":
-            aggs.append(F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias(f"f{i}"))
-        else:
-            aggs.append(F.coalesce(F.sum(f"g{i}"), F.lit(0)).alias(f"f{i}"))
-    out = _stacked(per_key.agg(*aggs), keyed)
-    if accepted:
-        distinct = groups.agg(*[F.count_distinct(f"b{i}").alias(f"f{i}") for i, _ in accepted])
-        out = out.unionByName(_stacked(distinct, accepted))
-    return out
-
-
-def _orphan_count(child: DataFrame, parent: DataFrame, check: Check, ordinal: int) -> DataFrame:
-    """Rows of ``child`` whose non-NULL key has no parent, counted.
-
-    Both sides are reduced to one row per key before the anti-join (child
-    keys with their row counts, distinct parent keys), combined map-side, so
-    a key carried by a third of all rows never reaches one task whole.
+    A key's space is its column's place among the key spaces, so a parent's keys
+    and those that refer to them meet in one group. Any other check has a space
+    of its own, below zero.
     """
-    keys = (child.where(F.col(check.column).isNotNull())
-            .groupBy(F.col(check.column).alias("__key")).agg(F.count(F.lit(1)).alias("__rows")))
-    parents = (parent.select(F.col(check.params["field"]).alias("__parent"))
-               .where(F.col("__parent").isNotNull()).distinct())
-    orphans = keys.join(parents, keys["__key"] == parents["__parent"], "left_anti")
-    return orphans.agg(*_result(check, ordinal, F.coalesce(F.sum("__rows"), F.lit(0))))
+    spaces = _key_spaces(suite)
+    numbers = {key: n for n, key in enumerate(spaces)}
+
+    def entry(space: int, value: Column, wanted: Column, counted: str = "own") -> Column:
+        return F.struct(F.when(wanted, F.lit(space)).alias("space"), value.cast("string").alias("value"),
+                        *[F.lit(int(c == counted)).cast("long").alias(c) for c in counts])
+
+    found = [entry(numbers[m, column], F.col(column), F.col(column).isNotNull()) for m, column in spaces if m == model]
+    for i, c in enumerate(suite):
+        if c.model != model:
+            continue
+        if c.kind == "relationships":
+            parent = c.params["to"], c.params["field"]
+            found.append(entry(numbers[parent], F.col(c.column), F.col(c.column).isNotNull(), f"child{spaces[parent].index(i)}"))
+        elif c.kind == "accepted_values":
+            found.append(entry(-1 - i, F.col(c.column), C.accepted_violation(c.column, c.params["values"])))
+        elif c.kind == "not_null":
+            found.append(entry(-1 - i, F.lit(None), C.not_null_violation(c.column)))
+        elif c.kind == "between":
+            found.append(entry(-1 - i, F.lit(None), C.between_violation(c.column, c.params.get("min"), c.params.get("max"))))
+    return df.select(F.inline(F.array(*found))).where("space is not null")
+
+
+def _failures(check: Check, ordinal: int, spaces: dict[tuple[str, str], list[int]]) -> Column:
+    """Failures of a check over the counts per value."""
+    places = list(spaces)
+    if check.kind == "unique":
+        return F.count_if((F.col("space") == places.index((check.model, check.column))) & (F.col("own") > 1))
+    if check.kind == "relationships":
+        parent = check.params["to"], check.params["field"]
+        orphan = (F.col("space") == places.index(parent)) & (F.col("own") == 0)
+        return F.sum(F.when(orphan, F.col(f"child{spaces[parent].index(ordinal)}")))
+    mine = F.col("space") == -1 - ordinal
+    return F.count_if(mine) if check.kind == "accepted_values" else F.sum(F.when(mine, F.col("own")))
 
 
 def run_checks(models: dict[str, DataFrame], suite: list[Check] = SUITE) -> DataFrame:
-    """Failures per check as ``(model, column, check, failures, passed)``.
+    """Failures per check as ``(model, column, check, failures, passed)``, in suite order.
 
-    Failures count rows for row checks and distinct values for the unique
-    and accepted-values checks. Rows come in suite order. A model with a
-    unique key has all its own checks computed from one grouping by that
-    key; other models fuse their row checks into one aggregate. Each
-    relationship is one anti-join.
+    Failures count rows for row checks and relationships, and distinct values
+    for the unique and accepted-values checks. A NULL key is neither repeated
+    nor an orphan. Each model is computed once, whatever the number of its checks.
     """
-    parts: list[DataFrame] = []
-    indexed = list(enumerate(suite))
-    for model in dict.fromkeys(c.model for c in suite):
-        mine = [(i, c) for i, c in indexed if c.model == model]
-        unique = [c.column for _, c in mine if c.kind == "unique"]
-        fused = [(i, c) for i, c in mine if c.kind != "relationships"]
-        if len(set(unique)) == 1:
-            parts.append(_keyed_checks(models[model], unique[0], fused))
-            rest = []
-        else:
-            rest = [(i, c) for i, c in mine if c.kind in _ROW_KINDS]
-            for i, c in mine:
-                if c.kind == "unique":
-                    bad = C.check_unique(models[model], c.column)
-                    parts.append(bad.agg(*_result(c, i, F.count(F.lit(1)))))
-        if rest:
-            parts.append(_stacked(models[model].agg(*[_row_failure(c).alias(f"f{i}") for i, c in rest]), rest))
-        for i, c in mine:
-            if c.kind == "relationships":
-                parts.append(_orphan_count(models[model], models[c.params["to"]], c, i))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.withColumn("passed", F.col("failures") == 0)
-            .orderBy("ordinal").select(*RESULT_COLUMNS))
+    spaces = _key_spaces(suite)
+    counts = ["own", *[f"child{n}" for n in range(max(map(len, spaces.values()), default=0))]]
+    names = dict.fromkeys([*(c.model for c in suite), *(model for model, _ in spaces)])
+    entries = reduce(DataFrame.unionAll, [_entries(models[m], m, suite, counts) for m in names])
+    values = entries.groupBy("space", "value").agg(*[F.sum(c).alias(c) for c in counts])
+    totals = values.agg(*[F.coalesce(_failures(c, i, spaces), F.lit(0)).cast("long").alias(f"f{i}") for i, c in enumerate(suite)])
+    rows = [F.struct(F.lit(c.model).alias("model"), F.lit(c.column).alias("column"), F.lit(c.kind).alias("check"),
+                     F.col(f"f{i}").alias("failures"), (F.col(f"f{i}") == 0).alias("passed")) for i, c in enumerate(suite)]
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def suite_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The models the suite checks, built lazily over a landing root."""
+    """The models the suite checks, built lazily over a landing root.
+
+    The rollups are taken from the frame that the mart is made of, so their
+    shuffles serve both.
+    """
     stg = {name: getattr(M, name)(spark, root) for name in
            ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments",
             "stg_order_reviews", "stg_products", "stg_category_translation")}
+    sides = reconcile.combine_sides(rollups.value_rollup(rollups.line_facts(stg["stg_order_items"])),
+                                    rollups.paid_rollup(rollups.payment_method_facts(stg["stg_order_payments"])))
     return {
         **stg,
         "dim_customers": dimensions.dim_customers(stg["stg_customers"]),
         "dim_products": dimensions.dim_products(stg["stg_products"], stg["stg_category_translation"]),
-        "int_order_payments": rollups.order_payments(stg["stg_order_payments"]),
-        "int_order_values": rollups.order_values(stg["stg_order_items"]),
-        "fct_order_reconciliation": reconcile.order_reconciliation(
-            stg["stg_orders"], stg["stg_order_items"], stg["stg_order_payments"]),
+        "int_order_payments": sides.where("payment_row_count is not null").select(
+            "order_id", cents_to_money(F.col("total_paid_cents")).alias("total_paid")),
+        "int_order_values": sides.where("item_count is not null").select(
+            "order_id", cents_to_money(F.col("order_value_cents")).alias("order_value")),
+        "fct_order_reconciliation": reconcile.classify_breaks(reconcile.attach_headers(sides, stg["stg_orders"])),
     }
 
 

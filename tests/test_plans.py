@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from paymatch.operators import reports as R
@@ -46,6 +47,18 @@ def test_suite_has_no_cartesian(spark, root):
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
 
 
+def test_suite_reads_each_source_at_most_twice(spark, root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        results = quality.quality_suite(spark, root)
+        results.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    final = _plan(results).split("== Initial Plan ==")[0]
+    scans = Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet", final))
+    assert len(scans) == 7 and max(scans.values()) <= 2
+
+
 def test_selection_is_pushed_into_the_mart_scan(spark, root, scratch, capsys):
     parquet.mart_table(models.order_reconciliation(spark, root), scratch)
     sel = R.filter_mart(parquet.mart_scan(spark, scratch), recon_statuses=["underpaid"])
