@@ -7,23 +7,32 @@ vector an unbiased estimate of the cosine, and the factor also bounds its error.
 Only pairs whose upper bound reaches the threshold are computed exactly.
 
 Pairs come from bands: runs of sign bits of several rotations. Vectors that agree
-in a whole band meet in one bucket. At a cosine of 0.95 one bit agrees with a
-chance of 0.9, so 12 bits do with 0.28, and at least one of 20 bands with 0.998.
+in a whole band meet in one bucket. A band's bits grow with the number of vectors,
+so that buckets of unrelated vectors stay small, and the number of bands follows
+from the wanted recall. At a cosine of 0.95 one bit agrees with a chance of 0.9,
+so 12 bits do with 0.28, and at least one of 22 such bands with 0.999.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from paymatch.llm.components import components
 from paymatch.llm.groups import list_rows, sorted_groups
 from paymatch.llm.storage import read_table, stored
 
+#: Unrelated vectors that share a bucket, on average.
+BUCKET_ROWS = 16
+#: Fewest and most bits of a band.
+BAND_BITS = (8, 31)
 #: A bucket is compared in slices of about this many vectors.
 SLICE_ROWS = 4096
 #: Rows of one slice compared at once.
@@ -32,6 +41,14 @@ BLOCK_ROWS = 512
 CONFIDENCE = 4.0
 
 
+def band_layout(rows: int, threshold: float, recall: float) -> tuple[int, int]:
+    """Bands, and bits of each, that find a pair at the threshold with a chance of ``recall``."""
+    bits = min(max(math.ceil(math.log2(max(rows, 1) / BUCKET_ROWS)), BAND_BITS[0]), BAND_BITS[1])
+    agree = (1 - math.acos(threshold) / math.pi) ** bits
+    return math.ceil(math.log(1 - recall) / math.log(1 - agree)), bits
+
+
+@lru_cache(maxsize=16)
 def rotations(dimension: int, count: int, seed: int = 11) -> np.ndarray:
     """``count`` random orthogonal matrices side by side, the same on every machine."""
     random = np.random.default_rng(seed)
@@ -71,7 +88,7 @@ def _encode(bands: int, bits: int):
                 chosen = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [chosen["id"], chosen["copies"], chosen["embedding"], pa.array(codes), pa.array(factors),
-                     pa.array(list(band_keys(unit, bands, bits)), pa.list_(pa.int64()))],
+                     pa.array(list(band_keys(unit, bands, bits).astype(np.int32)), pa.list_(pa.int32()))],
                     ["id", "copies", "embedding", "code", "factor", "keys"])
     return encode
 
@@ -109,8 +126,8 @@ def _compare(threshold: float):
             a, b = _pairs(group, threshold)
             if not len(a):
                 continue
-            ids, copies, band = group["id"].to_numpy(), group["copies"].to_numpy(), group["band"][0].as_py()
-            keys = np.stack(list_rows(group["keys"]))[:, :band]
+            ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
+            keys = np.stack(list_rows(group["keys"]))
             root = np.arange(len(ids))
             while True:
                 before = root.copy()
@@ -128,23 +145,27 @@ def _compare(threshold: float):
     return compare
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.95, bands: int = 20, bits: int = 12) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999) -> DataFrame:
     """Links between vectors with a cosine of at least ``threshold``.
 
     ``vectors`` has a unique long ``id`` and an ``embedding`` (array of numbers).
     Returns ``id``, ``n_links`` (other vectors linked directly) and ``component_id``
     (smallest id that links lead to, or its own). Vectors that are null, empty,
     all zero, or hold a null or non-finite number link with nothing; so do
-    vectors of different dimensions. Equal vectors are compared as one.
+    vectors of different dimensions. Equal vectors are compared as one. A pair right
+    at the threshold is found with a chance of ``recall``, closer ones more surely.
     """
-    vectors = vectors.select("id", F.col("embedding").cast("array<double>").alias("embedding")).where("id is not null")
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    vectors = vectors.select("id", F.col("embedding").cast(kind).alias("embedding")).where("id is not null")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(finite & F.exists("embedding", lambda x: x != 0))
     same = stored(usable.groupBy("embedding").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
     named = usable.join(same, "embedding").select("id", "first", "copies")
+    bands, bits = band_layout(same.count(), threshold, recall)
     encoded = stored(same.select(F.col("first").alias("id"), "copies", "embedding").mapInArrow(
-        _encode(bands, bits), "id long, copies long, embedding array<double>, code binary, factor double, keys array<long>"), "vector-codes")
-    spread = encoded.select("*", F.size("embedding").alias("dimension"), F.posexplode("keys").alias("band", "key"))
+        _encode(bands, bits), f"id long, copies long, embedding {kind}, code binary, factor double, keys array<int>"), "vector-codes")
+    spread = (encoded.select("*", F.size("embedding").alias("dimension"), F.posexplode("keys").alias("band", "key"))
+              .withColumn("keys", F.slice("keys", 1, F.col("band"))))  # earlier bands tell which pairs have met before
     bucket = ["dimension", "band", "key"]
     large = spread.groupBy(*bucket).agg(F.count("*").alias("rows")).where("rows > 1")
     slices = large.select(*bucket, (F.col("rows") / SLICE_ROWS + 1).cast("int").alias("slices"))

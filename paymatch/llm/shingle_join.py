@@ -13,8 +13,9 @@ The join is exact and runs in four steps:
    scanning inverted lists of single n-grams (``c = 1``). The size that parts
    them is the one with the least estimated cost.
 4. Documents tied by candidates are compared set by set. A document is compared
-   only with those that are not yet in its group, so a group of near copies
-   costs about one comparison per document, and no pairs are written out.
+   only with those that share enough of its first n-grams and are not yet in its
+   group. So a group of near copies costs about one comparison per document, texts
+   tied by a chain of others aren't compared at all, and no pairs are written out.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ GRAM_BITS = 48
 PART_TEXT = 4 << 20
 #: Comparisons of one task cover sets of about this many n-grams together.
 TASK_GRAMS = 4_000_000
+#: Documents are compared once they share this many of their first n-grams.
+FIRST_SHARED = 4
 
 
 def gram_sets(column: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -116,7 +119,7 @@ def _first(extra: int, percent: int) -> Column:
     The set may lack ``n - needed`` of its n-grams in a partner; those that no
     other document has are at the very front and use up part of that number.
     """
-    return F.greatest(F.lit(0), F.size("grams") - _needed(F.col("n"), percent) + extra).cast("int")
+    return F.greatest(F.lit(0), F.size("ordered") - _needed(F.col("n"), percent) + extra).cast("int")
 
 
 def _boundary(sets: DataFrame, percent: int) -> int:
@@ -146,32 +149,53 @@ def _candidates(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     return keys.join(lists, "key").select(F.col("id").alias("a"), "b")
 
 
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places of the ranges, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _linked(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Edges from each document to one it is similar to, enough to connect every group."""
-    lengths = np.array([len(s) for s in sets])
+    """Edges from each document to one it is similar to, enough to connect every group.
+
+    The n-grams of all ``sets`` stand in one common order, rare ones first. Two similar
+    sets then share ``k`` n-grams among those that a list of owners is kept for.
+    """
+    lengths, needed = np.array([len(s) for s in sets]), -(-sizes * percent // 100)
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.concatenate([[0], np.cumsum(lengths)])
+    shared = np.minimum(FIRST_SHARED, needed)
+    fronts = starts[:-1] + np.clip(lengths - needed + shared, 0, lengths)
+    places = _spans(starts[:-1], fronts)
+    order = np.argsort(codes[places], kind="stable")
+    owners = np.repeat(np.arange(len(ids)), fronts - starts[:-1])[order]
     mark = np.zeros(int(codes.max()) + 1, bool)
-    left, waiting, edges = np.arange(len(ids)), [], []
-    pool, borders = codes, starts[:-1]
-    while len(left) or waiting:
-        if not waiting:
-            waiting, left, changed = [left[0]], left[1:], True
-        pivot = waiting.pop()
-        if not len(left):
-            break
-        if changed:
-            pool = np.concatenate([codes[starts[i]:starts[i + 1]] for i in left])
-            borders, changed = np.concatenate([[0], np.cumsum(lengths[left])[:-1]]), False
-        own = codes[starts[pivot]:starts[pivot + 1]]
-        mark[own] = True
-        common = np.add.reduceat(mark[pool], borders, dtype=np.int64)
-        mark[own] = False
-        similar = 100 * common >= percent * (sizes[pivot] + sizes[left] - common)
-        if similar.any():
-            edges += [(int(ids[pivot]), int(i)) for i in ids[left[similar]]]
-            waiting += list(left[similar])
-            left, changed = left[~similar], True
+    lists = np.searchsorted(codes[places][order], np.arange(len(mark) + 1))
+    alone, left, listed, edges = np.ones(len(ids), bool), len(ids), len(ids), []
+    for seed in range(len(ids)):
+        waiting = [seed] if alone[seed] else []
+        left -= len(waiting)
+        alone[seed] = False
+        while waiting:
+            pivot = waiting.pop()
+            if 2 * left < listed:
+                kept = alone[owners]
+                owners, lists, listed = owners[kept], np.concatenate([[0], np.cumsum(kept)])[lists], left
+            first = codes[starts[pivot]:fronts[pivot]]
+            near = owners[_spans(lists[first], lists[first + 1])]
+            near, common = np.unique(near[alone[near]], return_counts=True)
+            near = near[common >= np.minimum(shared[pivot], shared[near])]
+            if not len(near):
+                continue
+            own = codes[starts[pivot]:starts[pivot + 1]]
+            mark[own] = True
+            common = np.add.reduceat(mark[codes[_spans(starts[near], starts[near + 1])]], np.cumsum(lengths[near]) - lengths[near], dtype=np.int64)
+            mark[own] = False
+            similar = near[100 * common >= percent * (sizes[pivot] + sizes[near] - common)]
+            edges += [(int(ids[pivot]), int(i)) for i in ids[similar]]
+            waiting += similar.tolist()
+            alone[similar] = False
+            left -= len(similar)
     return edges
 
 
@@ -181,7 +205,7 @@ def _compared(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     A block too large for one task is cut into slices, and each pair of slices
     is compared in a task of its own.
     """
-    held = stored(sets.select("id", "n", "grams").join(blocks, "id"), "candidate-sets")
+    held = stored(sets.select("id", "n", F.col("ordered.gram").alias("grams")).join(blocks, "id"), "candidate-sets")
     slices = held.groupBy("block").agg((F.sum(F.size("grams")) / TASK_GRAMS + 1).cast("int").alias("slices"))
     own = F.pmod(F.xxhash64("id"), F.col("slices"))
     dealt = (held.join(slices, "block").withColumn("own", own)
@@ -215,7 +239,7 @@ def similar_groups(texts: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     equal = able.where("whole is not null").groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
     copies = stored(able.select("id", "whole").join(equal, "whole").where("id <> first").select("id", "first"), "equal-sets")
     ordered = F.sort_array(F.transform(F.arrays_zip("rows", "grams"), lambda g: F.struct(g["rows"].alias("rows"), g["grams"].alias("gram"))))
-    single = stored(able.join(copies, "id", "left_anti").withColumn("ordered", ordered).drop("whole", "rows"), "single-sets")
+    single = stored(able.join(copies, "id", "left_anti").withColumn("ordered", ordered).drop("whole", "rows", "grams"), "single-sets")
     ties = _candidates(single, _boundary(single, percent), percent)
     tied = components(ties)
     blocks = tied.select("id", F.col("component").alias("block")).union(tied.select("component", "component").distinct())

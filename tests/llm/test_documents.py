@@ -56,6 +56,25 @@ def test_similar_groups_match_all_pairs(texts):
     assert len(links) > 3 and got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_templated_texts_without_near_copies_are_told_apart(spark):
+    draw = np.random.default_rng(3)
+    pool = [[f"w{k}" for k in draw.integers(0, 5000, 12)] for _ in range(60)]
+    rows = {i: sum((pool[k] for k in draw.choice(60, 12, replace=False)), []) for i in range(300)}
+    rows |= {i: rows[i - 300][:-2] for i in range(300, 320)}
+    sets = {i: {tuple(w[k:k + 4]) for k in range(len(w) - 3)} for i, w in rows.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], "id long, text string")
+    got = {r["id"]: r["component_id"] for r in shingle_join.similar_groups(table, 4, 85).collect()}
+    assert len(links) == 20 and got == groups_of(links, sets)
+
+
+def test_bands_grow_with_the_number_of_vectors():
+    for rows in (0, 1000, 50_000, 10 ** 7, 10 ** 10):
+        bands, bits = embedding_links.band_layout(rows, 0.95, 0.999)
+        assert rows / 2 ** bits <= embedding_links.BUCKET_ROWS
+        assert 1 - (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** bands >= 0.999
+
+
 def assert_repeats_removed(texts, data: dict[int, bytes]) -> None:
     seen: dict[bytes, int] = {}
     for text in data.values():
