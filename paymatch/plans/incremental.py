@@ -1,27 +1,19 @@
 """Incremental upsert of the stored mart from newly landed lines and payments.
 
 Only orders named by the new rows are recomputed, from all their lines and
-payments; every other mart row is carried over unchanged. The merged table
-is written as a new version and published together with the batch id, so
-replaying a batch that was already merged changes nothing. NULL order ids
-form one key of their own here, so the NULL-key rows are refreshed too.
+payments. Only the buckets of the mart that hold such orders are rewritten, and
+they are published together with the batch id, so replaying a batch that was
+already merged changes nothing. NULL order ids form one key of their own here,
+so the NULL-key rows are refreshed too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paymatch.operators.reconcile import MART_COLUMNS, order_reconciliation
-from paymatch.sources.store import is_published_batch, read_table, store_table
-
-
-def _touching(df: DataFrame, keys: DataFrame) -> DataFrame:
-    return df.join(keys, df["order_id"].eqNullSafe(keys["__key"]), "left_semi")
-
-
-def _untouched(df: DataFrame, keys: DataFrame) -> DataFrame:
-    return df.join(keys, df["order_id"].eqNullSafe(keys["__key"]), "left_anti")
+from paymatch.sources.store import is_published_batch, read_table
+from paymatch.sources.upsert import matching, upsert
 
 
 def merge_mart(spark: SparkSession, target: str, orders: DataFrame, items: DataFrame,
@@ -37,10 +29,7 @@ def merge_mart(spark: SparkSession, target: str, orders: DataFrame, items: DataF
     """
     if is_published_batch(spark, target, batch_id):
         return read_table(spark, target)
-    touched = (new_items.select(F.col("order_id").alias("__key"))
-               .unionByName(new_payments.select(F.col("order_id").alias("__key"))).distinct())
-    heads = orders.join(touched, orders["order_id"] == touched["__key"], "left_semi")
-    fresh = order_reconciliation(heads, _touching(items, touched), _touching(payments, touched))
-    kept = _untouched(read_table(spark, target), touched)
-    merged = kept.select(*MART_COLUMNS).unionByName(fresh.select(*MART_COLUMNS))
-    return store_table(merged, target, batch_id)
+    touched = new_items.select("order_id").unionByName(new_payments.select("order_id")).distinct()
+    fresh = order_reconciliation(*[matching(df, touched, "left_semi") for df in (orders, items, payments)])
+    upsert(fresh.select(*MART_COLUMNS), target, touched, batch_id)
+    return read_table(spark, target)

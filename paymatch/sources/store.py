@@ -11,8 +11,10 @@ row to the log through Spark's job commit, so it is atomic on any file
 system Spark writes to. Readers resolve the latest published version, so
 they never see a mix of old and new rows, and a failed or unchecked write is
 simply never published. The same log records merged batch ids, which makes
-incremental merges idempotent. An append-only table publishes one part per
-batch instead, and readers take the union of its published parts.
+incremental merges idempotent. A table split into buckets names one folder for
+each, so a merge writes the buckets it touches and keeps the others' files. An
+append-only table publishes one part per batch instead, and readers take the
+union of its published parts.
 """
 
 from __future__ import annotations
@@ -20,15 +22,18 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 LOG_SCHEMA = StructType([
     StructField("version", StringType(), False),
     StructField("batch_id", StringType(), True),
     StructField("published_at", TimestampNTZType(), False),
+    StructField("buckets", IntegerType(), False),
+    StructField("folders", MapType(IntegerType(), StringType(), False), False),
 ])
 
 
@@ -72,18 +77,30 @@ def _read_log(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def publish(spark: SparkSession, table: str, version: str, batch_id: str | None = None) -> None:
-    """Make ``version`` the one readers see, optionally recording a batch id."""
-    row = [(version, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+def publish(spark: SparkSession, table: str, version: str, batch_id: str | None = None,
+            buckets: int = 1, folders: dict[int, str] | None = None) -> None:
+    """Make ``version`` the one readers see, optionally recording a batch id.
+
+    ``folders`` names the version folder of each of ``buckets`` buckets that has
+    rows; without it the version is one whole copy.
+    """
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = [(version, batch_id, now, buckets, folders or {0: version})]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(table))
 
 
-def published_version(spark: SparkSession, table: str) -> str | None:
-    """Id of the version published last, or None if nothing was published."""
+def last_publish(spark: SparkSession, table: str) -> Row | None:
+    """The version, buckets and folders published last, or None if nothing was published."""
     log = _read_log(spark, table)
     if log is None:
         return None
-    return log.agg(F.max_by("version", F.struct("published_at", "version"))).first()[0]
+    return log.agg(F.max_by(F.struct("version", "buckets", "folders"), F.struct("published_at", "version"))).first()[0]
+
+
+def published_version(spark: SparkSession, table: str) -> str | None:
+    """Id of the version published last, or None if nothing was published."""
+    last = last_publish(spark, table)
+    return last and last["version"]
 
 
 def is_published_batch(spark: SparkSession, table: str, batch_id: str) -> bool:
@@ -96,8 +113,8 @@ def relation_sql(spark: SparkSession, table: str) -> str:
     """SQL for the rows readers should see, choosing the version at each read."""
     if published_version(spark, table) is None:
         return f"parquet.`{table}`"
-    latest = f"SELECT max_by(version, struct(published_at, version)) FROM parquet.`{_log_path(table)}`"
-    return f"(SELECT * FROM parquet.`{versions_path(table)}` WHERE version = ({latest}))"
+    latest = f"SELECT map_values(max_by(folders, struct(published_at, version))) FROM parquet.`{_log_path(table)}`"
+    return f"(SELECT * FROM parquet.`{versions_path(table)}` WHERE array_contains(({latest}), version))"
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -106,16 +123,15 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     A folder that is not a versioned table is read as plain Parquet, so the
     readers work on landed copies written by other tools too.
     """
-    version = published_version(spark, table)
-    if version is None:
+    last = last_publish(spark, table)
+    if last is None:
         return spark.read.parquet(table)
-    return spark.read.parquet(version_path(table, version))
+    return read_folders(spark, table, last["folders"].values())
 
 
-def read_published_or_none(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest published version of ``table``, or None before the first publish."""
-    version = published_version(spark, table)
-    return None if version is None else spark.read.parquet(version_path(table, version))
+def read_folders(spark: SparkSession, table: str, folders: Iterable[str]) -> DataFrame:
+    """The rows of some version folders."""
+    return spark.read.parquet(*[version_path(table, f) for f in sorted(folders)])
 
 
 def append_part(df: DataFrame, table: str, batch_id: str) -> None:
@@ -137,7 +153,7 @@ def read_appended(spark: SparkSession, table: str, schema=None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"nothing appended to {table} yet")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(*[version_path(table, v) for v in sorted(versions)])
+    return read_folders(spark, table, versions)
 
 
 def store_table(df: DataFrame, table: str, batch_id: str | None = None) -> DataFrame:

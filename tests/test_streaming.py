@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paymatch.operators import staging
 from paymatch.operators.reconcile import order_reconciliation
 from paymatch.plans.incremental import merge_mart
-from paymatch.sources import csv, store
+from paymatch.sources import csv, store, upsert
 from paymatch.sources.manifest import source
 from paymatch.streaming.landing import landed_rows, start_incremental_landing
 from paymatch.streaming.reconciliation import start_streaming_reconciliation
@@ -95,17 +95,17 @@ def test_streaming_mart_survives_a_crash_mid_batch(spark, data_dir, scratch, mon
         part.coalesce(1).write.parquet(f"{scratch}/lines/d{i}")
     for i, part in enumerate(_parts(raw_pays, 2)):
         part.coalesce(1).write.parquet(f"{scratch}/pays/d{i}")
-    real_store = live.store_table
+    real_upsert = live.upsert
     calls = {"mart": 0}
 
-    def flaky_store(df, table, batch_id=None):
+    def flaky_upsert(fresh, table, keys, batch_id):
         if table == target:
             calls["mart"] += 1
             if calls["mart"] == 2:  # the second batch dies after its rollup is published
                 raise RuntimeError("simulated executor loss")
-        return real_store(df, table, batch_id)
+        return real_upsert(fresh, table, keys, batch_id)
 
-    monkeypatch.setattr(live, "store_table", flaky_store)
+    monkeypatch.setattr(live, "upsert", flaky_upsert)
 
     def run():
         return live.start_streaming_reconciliation(
@@ -209,3 +209,23 @@ def test_two_equal_batches_both_count(spark, scratch):
     merge_mart(spark, scratch, orders, items, payment, none, payment, "first")
     mart = merge_mart(spark, scratch, orders, items, payment.union(payment), none, payment, "second")
     assert [r["recon_status"] for r in mart.collect()] == ["reconciled"]
+
+
+def test_a_small_batch_rewrites_only_its_own_bucket(spark, scratch):
+    rows = [(None if i == 0 else f"o{i}", i) for i in range(300)]
+    table = spark.createDataFrame(rows, "order_id string, amount long")
+    store.store_table(table, scratch)
+    one = lambda key, amount: spark.createDataFrame([(key, amount)], table.schema)
+    current = dict(rows)
+    for n, (key, amount) in enumerate([("o7", -7), (None, -1), ("new", 5), ("o7", 8)]):
+        before = store.last_publish(spark, scratch)
+        upsert.upsert(one(key, amount), scratch, one(key, amount).select("order_id"), f"batch-{n}", buckets=8)
+        after = store.last_publish(spark, scratch)
+        current[key] = amount
+        assert dict(map(tuple, store.read_table(spark, scratch).collect())) == current
+        assert spark.sql(f"SELECT * FROM {store.relation_sql(spark, scratch)}").count() == len(current)
+        assert after["buckets"] == 8 and (n == 0 or len(set(after["folders"].values()) - set(before["folders"].values())) == 1)
+    keys = one("o9", 0).select("order_id")
+    assert [tuple(r) for r in upsert.read_matching(spark, scratch, keys).collect()] == [("o9", 9)]
+    upsert.upsert(table.limit(0), scratch, keys.limit(0), "nothing")
+    assert store.read_table(spark, scratch).count() == len(current) and store.is_published_batch(spark, scratch, "nothing")
