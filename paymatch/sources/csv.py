@@ -5,7 +5,8 @@ declared schema would bind by position and could silently swap columns.
 Text is never altered: no trimming, and only an empty field is NULL, so a
 literal ``NA`` stays text. Quoted fields may hold commas, doubled quotes and
 line breaks; line breaks need multi-line parsing, which is the default and
-is used for free-text tables. Malformed records fail the read instead of
+is used for free-text tables. Spark parses such a file in one task, so large
+ones are first cut into records by many tasks. Malformed records fail the read instead of
 turning into NULLs.
 """
 
@@ -18,6 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymatch.functions.concurrency import run_all
+from paymatch.sources.records import read_records
+
+#: Bytes above which a file whose text may hold line breaks is read by several tasks.
+LARGE_FILE = 64 * 1024 * 1024
 
 READ_OPTIONS = {
     "header": "true",
@@ -52,18 +57,21 @@ def _complete(file: str, header: Iterable[str], required: Iterable[str]) -> None
 
 def _by_header(spark: SparkSession, path: str | list[str], options: dict[str, str], required: list[str]) -> DataFrame:
     """All files read as text, each by its own header; columns a file lacks are NULL unless required."""
-    names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
-    files = sorted(r["path"] for r in names.collect() if not r["path"].rsplit("/", 1)[-1].startswith(("_", ".")))
-    if len(files) < 2:
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+    sizes = {r["path"]: r["length"] for r in found.collect() if not r["path"].rsplit("/", 1)[-1].startswith(("_", "."))}
+    files = sorted(sizes)
+    large = {f for f in files if options["multiLine"] == "true" and sizes[f] > LARGE_FILE}
+    if len(files) < 2 and not large:
         rows = spark.read.options(**options).csv(path)
         _complete("".join(files), rows.columns, required)
         return rows
     headers = run_all([lambda f=f: tuple(spark.read.options(**options).csv(f).columns) for f in files])
-    groups: dict[tuple[str, ...], list[str]] = {}
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = {}
     for file, header in zip(files, headers):
         _complete(file, header, required)
-        groups.setdefault(header, []).append(file)
-    parts = [spark.read.options(**options).csv(own) for header, own in groups.items() if header or len(groups) == 1]
+        groups.setdefault((header, file in large), []).append(file)
+    parts = [read_records(spark, own, header, options) if is_large else spark.read.options(**options).csv(own)
+             for (header, is_large), own in groups.items() if header or len(groups) == 1]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 

@@ -161,3 +161,48 @@ def test_malformed_number_fails_with_ansi_off(spark, local_scratch):
             C.csv_scan_typed(spark, path, types={"payment_sequential": "bigint"}).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+@pytest.fixture()
+def small_stretches(spark, monkeypatch):
+    """Treat every file as large, and read it in stretches of some bytes."""
+    monkeypatch.setattr(C, "LARGE_FILE", 0)
+    settings = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_are_read_by_many_tasks(spark, local_scratch, small_stretches, end):
+    # Made-up texts for the test: line breaks, quotes and commas within and across stretches.
+    texts = ["plain", 'say ""hi"",\n""', "a\r\nb\n\n,", "long\n" * 60, "long, without a break" * 20, '5" pipe', '""', "\n", " x "]
+    rows = [(str(i), texts[i % len(texts)], None if i % 4 else "end") for i in range(120)]
+    quoted = [t if t == '5" pipe' else '"' + t.replace('"', '""') + '"' for _, t, _ in rows]
+    lines = [f"{i},{q},{last or ''}" for (i, _, last), q in zip(rows, quoted)]
+    path = f"{local_scratch}/notes.csv"
+    _write(path, end.join([f'id,"the{end}text",last', *lines[:50], "", *lines[50:]]).encode())
+    notes = C.csv_scan_typed(spark, path)
+    assert notes.columns == ["id", "the\ntext", "last"]
+    assert sorted(map(tuple, notes.collect()), key=lambda r: int(r[0])) == rows
+    assert notes.rdd.getNumPartitions() > 20
+
+
+def test_a_large_file_with_a_short_record_fails(spark, local_scratch, small_stretches):
+    path = f"{local_scratch}/x.csv"
+    _write(path, b"a,b\n1,2\n3\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        C.csv_scan_typed(spark, path).collect()
+
+
+def test_odd_reviews_survive_in_large_files(spark, data_dir, scratch, small_stretches):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    reviews = spark.read.parquet(f"{data_dir}/odd/order_reviews.parquet")
+    C.csv_export(reviews.coalesce(1), scratch)
+    t = source("order_reviews")
+    back = C.csv_scan_typed(spark, scratch, t.timestamp_cols, t.types)
+    assert back.schema == reviews.schema
+    assert back.exceptAll(reviews).count() == 0 and reviews.exceptAll(back).count() == 0
