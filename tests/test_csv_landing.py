@@ -206,3 +206,15 @@ def test_odd_reviews_survive_in_large_files(spark, data_dir, scratch, small_stre
     back = C.csv_scan_typed(spark, scratch, t.timestamp_cols, t.types)
     assert back.schema == reviews.schema
     assert back.exceptAll(reviews).count() == 0 and reviews.exceptAll(back).count() == 0
+
+
+def test_large_extracts_land_whole(spark, local_scratch, small_stretches):
+    raw, out = f"{local_scratch}/raw", f"{local_scratch}/out"
+    rows = [(f"moveis {i}", f"furniture\nand, decor {i}" if i % 3 else None) for i in range(90)]
+    lines = [f'{name},"{english}"' if english else f"{name}," for name, english in rows]
+    _write(f"{raw}/category_names.csv", "\n".join(["product_category_name,product_category_name_english", *lines]).encode())
+    (profile,) = land_raw_extracts(spark, raw, out).collect()
+    assert tuple(profile) == ("category_names", 90, 2, "product_category_name_english")
+    landed = source_scan(spark, out, "category_names")
+    assert sorted(map(tuple, landed.collect()), key=str) == sorted(rows, key=str)
+    assert len(landed.inputFiles()) > 10
