@@ -57,7 +57,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.frombuffer(hashlib.blake2b(lang.as_py().encode(), digest_size=8).digest(), np.uint64)
             for block in text_blocks(batch["text"].filter(pc.equal(langs, lang)), BLOCK_TEXT):
                 words = words_of(block, _NO_WORD)
-                passed = np.concatenate([[0], np.cumsum(PIECE_ENDS[block.data])])[words.starts]
+                passed = np.searchsorted(np.flatnonzero(PIECE_ENDS[block.data]), words.starts)
                 owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
                 breaks = (np.diff(passed, prepend=0) > 0) | (np.diff(owner, prepend=0) > 0)
                 codes, keys = pd.factorize(words.hashes.view(np.int64))

@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Texts are handled together up to this many bytes; a longer text alone.
 BLOCK_BYTES = 2 << 20
+#: Bytes whose words are hashed at a time; hashing takes some fifty times the memory of the text.
+HASHED_BYTES = 1 << 20
 
 
 def byte_set(codes: bytes) -> np.ndarray:
@@ -93,6 +95,19 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word of a text; ``starts`` and ``ends`` are sorted."""
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + HASHED_BYTES, side="right")))
+        sums = prefix_hashes(data[begin:ends[last - 1]])
+        hashes[first:last] = span_hashes(sums, starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return hashes
+
+
 @dataclass
 class Words:
     """Words of a block: byte borders, hashes, and each text's first word."""
@@ -116,8 +131,7 @@ def words_of(block: TextBlock, separators: np.ndarray = BLANKS, lower: bool = Tr
     joined = edges[inside[edges] & inside[edges - 1]]
     begins[joined] = stops[joined] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-    hashes = span_hashes(prefix_hashes(data), starts, ends)
-    return Words(starts, ends, hashes, np.searchsorted(starts, block.offsets))
+    return Words(starts, ends, word_hashes(data, starts, ends), np.searchsorted(starts, block.offsets))
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -5,16 +5,19 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paymatch.llm import characteristic, hidden_markov
 from paymatch.llm.collocations import collocations
 from paymatch.llm.hidden_markov import StateModel, document_likelihoods, text_likelihoods
 from paymatch.llm.whitening import whiten, whitened_embeddings
+from paymatch.llm.words import text_blocks, words_of
 
 LOWER = lambda text: re.sub("[A-Z]", lambda found: found[0].lower(), text)
 MODEL = StateModel(np.array([0.7, 0.3]), np.array([[0.8, 0.2], [0.4, 0.6]]),
@@ -104,6 +107,20 @@ def test_phrases_equal_a_count_by_hand(spark):
     assert collocations(frame.where("lang = 'xx'")).count() == 0
 
 
+def test_words_of_large_blocks_take_little_memory():
+    # Made-up words; one is longer than the part of a text that is hashed at a time.
+    text = "reconciliation of payments " * 300_000 + "x" * 3_000_000 + " payments"
+    (block,) = text_blocks(pa.array([text]), len(text))
+    tracemalloc.start()
+    try:
+        words = words_of(block)
+        assert tracemalloc.get_traced_memory()[1] < 20 * len(text)
+    finally:
+        tracemalloc.stop()
+    assert len(words.hashes) == 900_002 and len(set(words.hashes.tolist())) == 4
+    assert words.hashes[-1] == words.hashes[2]
+
+
 def test_polynomial_and_roots_are_exact(spark):
     # Eigenvalues 0, 3, 3 and 12, hidden by a change of basis that keeps entries whole.
     turn = np.array([[1, 1, 1, 1], [1, -1, 1, -1], [1, 1, -1, -1], [1, -1, -1, 1]])
