@@ -124,6 +124,25 @@ def test_streaming_mart_survives_a_crash_mid_batch(spark, data_dir, scratch, mon
     assert _same(store.read_table(spark, target), expected)
 
 
+def test_streaming_mart_updates_its_state_once_in_a_batch(spark, data_dir, scratch, monkeypatch):
+    import paymatch.streaming.reconciliation as live
+
+    root = f"{data_dir}/odd"
+    orders, lines, pays = [spark.read.parquet(f"{root}/{t}.parquet") for t in ("shop_orders", "order_lines", "order_payments")]
+    lines.coalesce(1).write.parquet(f"{scratch}/lines/d0")
+    pays.coalesce(1).write.parquet(f"{scratch}/pays/d0")
+    plans = []
+
+    def seen_upsert(fresh, table, keys, batch_id):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in (fresh, keys))
+        upsert.upsert(fresh, table, keys, batch_id)
+
+    monkeypatch.setattr(live, "upsert", seen_upsert)
+    live.start_streaming_reconciliation(spark, f"{scratch}/lines", f"{scratch}/pays", lines.schema, pays.schema,
+                                        orders, f"{scratch}/mart", f"{scratch}/ckpt").awaitTermination()
+    assert len(plans) == 4 and not any("StateStoreRestore" in plan for plan in plans)
+
+
 def test_incremental_landing_binds_columns_by_header_name(spark, scratch):
     import os
 
