@@ -13,6 +13,7 @@ from paymatch.sources import csv, store, upsert
 from paymatch.sources.manifest import source
 from paymatch.streaming.landing import landed_rows, start_incremental_landing
 from paymatch.streaming.reconciliation import start_streaming_reconciliation
+from tests.builders import header, line, payment, table
 
 
 def _parts(df, n):
@@ -124,11 +125,12 @@ def test_streaming_mart_survives_a_crash_mid_batch(spark, data_dir, scratch, mon
     assert _same(store.read_table(spark, target), expected)
 
 
-def test_streaming_mart_updates_its_state_once_in_a_batch(spark, data_dir, scratch, monkeypatch):
+def test_streaming_mart_updates_its_state_once_in_a_batch(spark, scratch, monkeypatch):
     import paymatch.streaming.reconciliation as live
 
-    root = f"{data_dir}/odd"
-    orders, lines, pays = [spark.read.parquet(f"{root}/{t}.parquet") for t in ("shop_orders", "order_lines", "order_payments")]
+    orders = table(spark, "shop_orders", [header("a"), header("b")])
+    lines = table(spark, "order_lines", [line("a", 1, 10, 2), line(None, 1, 5, 1)])
+    pays = table(spark, "order_payments", [payment("a", 1, "boleto", 12), payment("b", 1, "voucher", 3)])
     lines.coalesce(1).write.parquet(f"{scratch}/lines/d0")
     pays.coalesce(1).write.parquet(f"{scratch}/pays/d0")
     plans = []
